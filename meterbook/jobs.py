@@ -380,7 +380,7 @@ def parse_landed_reports(spark, data_dir) -> DataFrame:
 def monthly_usage_from_mail(spark, data_dir) -> DataFrame:
     from meterbook.plans.close import usage_from_landed
 
-    return usage_from_landed(mail.parse_reports(land_usage_reports(spark, data_dir)))
+    return usage_from_landed(land_usage_reports(spark, data_dir))
 
 
 def monthly_cogs_close(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
