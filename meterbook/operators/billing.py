@@ -282,8 +282,6 @@ def flatten_cost_responses(responses: DataFrame, metric: str = "NetAmortizedCost
     ``responses`` holds ``period``, ``linked_account`` and ``response`` (the
     saved JSON text).  A group without an amount counts as 0.
     """
-    from meterbook.functions.columns import number_or_zero
-
     parsed = responses.select("period", "linked_account", F.from_json("response", COST_RESPONSE_SCHEMA).alias("r"))
     results = parsed.select("period", "linked_account", F.explode("r.ResultsByTime").alias("result"))
     groups = results.select("period", "linked_account", F.explode("result.Groups").alias("g"))
@@ -291,5 +289,7 @@ def flatten_cost_responses(responses: DataFrame, metric: str = "NetAmortizedCost
         "period",
         "linked_account",
         F.get(F.col("g.Keys"), 0).alias("service"),
-        number_or_zero(F.try_element_at(F.col("g.Metrics"), F.lit(metric))["Amount"]).cast(SUM_TYPE).alias("amount"),
+        F.coalesce(
+            F.try_element_at(F.col("g.Metrics"), F.lit(metric))["Amount"].try_cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)
+        ).alias("amount"),
     )
