@@ -15,20 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.operators.billing import BILLING_COLUMNS, current_lines
-from meterbook.sources.sinks import write_partitions
+from meterbook.sources.sinks import path_exists, rewrite_partitions
 from meterbook.sources.tables import BILLING_SCHEMA
 
 CURRENT_SCHEMA = BILLING_SCHEMA + ", period date"
 CURRENT_COLUMNS = (*BILLING_COLUMNS, "period")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True once the table folder has been written (period partitions commit into it)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current billing table, with its declared schema."""
     return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
@@ -41,7 +34,7 @@ def touched_periods(spark: SparkSession, delivery: DataFrame, path: str) -> list
     the read and the rewrite to those partitions.
     """
     months = delivery.select(F.trunc("usage_date", "month").alias("period"))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = read_current(spark, path).select("line_item_id", "period")
         replaced = stored.join(delivery.select("line_item_id").distinct(), "line_item_id", "left_semi").select("period")
         months = months.unionByName(replaced)
@@ -55,12 +48,9 @@ def upsert(spark: SparkSession, delivery: DataFrame, path: str) -> list:
     if not periods:
         return []
     incoming = delivery
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = read_current(spark, path).filter(F.col("period").isin(periods)).select(*BILLING_COLUMNS)
         incoming = stored.unionByName(delivery)
     merged = current_lines(incoming).filter(F.col("period").isin(periods)).select(*CURRENT_COLUMNS)
-    # The merge reads the partitions it replaces; a reliable checkpoint cuts
-    # that dependency before the overwrite.
-    merged = merged.repartition("period").checkpoint(eager=True)
-    write_partitions(merged, path, ["period"])
+    rewrite_partitions(spark, merged, path, ["period"])
     return periods

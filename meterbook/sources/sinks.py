@@ -44,3 +44,34 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
 def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Read back a partitioned table with its declared schema (no type inference)."""
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace partitions of a table with rows computed from that same table.
+
+    ``df`` may read the partitions it replaces, so it is first written once to
+    a staging folder next to the table (computed a single time, lineage cut),
+    and the table partitions are then overwritten from the staged copy.  The
+    staging folder is created by this call and removed by it.
+    """
+    import uuid
+
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    try:
+        staged = spark.read.schema(df.schema).parquet(staging)
+        write_partitions(staged.repartition(*partition_by), path, partition_by)
+    finally:
+        p, fs = _fs(spark, staging)
+        fs.delete(p, True)

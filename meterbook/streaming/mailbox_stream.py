@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterbook.config import MAIL_RULES, MailRules
 from meterbook.functions.columns import report_file_name
 from meterbook.operators import mail
-from meterbook.sources.sinks import read_partitioned, write_partitions
+from meterbook.sources.sinks import path_exists, read_partitioned, rewrite_partitions
 from meterbook.sources.tables import MAIL_SCHEMA
 
 STATE_SCHEMA = (
@@ -28,12 +28,6 @@ STATE_SCHEMA = (
 KEY = ["deployment", "anchor"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def batch_choices(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL_RULES) -> DataFrame:
     """The best report mail of this batch per (deployment, anchor), with its landed report."""
     ranked = mail.ranked_candidates(mail.report_candidates(messages, rules), rules)
@@ -63,17 +57,14 @@ def batch_choices(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL
 def apply_batch(spark: SparkSession, messages: DataFrame, blobs: DataFrame, state_path: str, rules: MailRules = MAIL_RULES) -> None:
     """Merge one batch's choices into the landed table, rewriting only changed (deployment, anchor)."""
     new = batch_choices(messages, blobs, rules).withColumn("_new", F.lit(True))
-    if _exists(spark, state_path):
+    if path_exists(spark, state_path):
         stored = read_partitioned(spark, state_path, STATE_SCHEMA).join(new.select(*KEY), KEY, "left_semi")
         both = stored.withColumn("_new", F.lit(False)).unionByName(new)
     else:
         both = new
     best = Window.partitionBy(*KEY).orderBy(*mail.choice_order())
     winners = both.withColumn("_rank", F.row_number().over(best)).filter((F.col("_rank") == 1) & F.col("_new"))
-    changed = winners.drop("_rank", "_new").checkpoint(eager=True)
-    if changed.isEmpty():
-        return
-    write_partitions(changed.repartition(*KEY), state_path, KEY)
+    rewrite_partitions(spark, winners.drop("_rank", "_new"), state_path, KEY)
 
 
 def start(spark: SparkSession, source_dir: str, blobs: DataFrame, state_path: str, checkpoint: str, files_per_batch: int = 1, rules: MailRules = MAIL_RULES):
