@@ -19,7 +19,7 @@ from meterbook.functions.columns import report_scope
 from meterbook.operators import billing, history, licensing, mail, usage
 from meterbook.operators import workloads as wl
 from meterbook.plans import ledgers, scorecard
-from meterbook.sources.sinks import read_partitioned, work_root, write_partitions
+from meterbook.sources.sinks import read_partitioned, staged, work_root, write_partitions
 from meterbook.sources.tables import Tables
 
 
@@ -170,9 +170,10 @@ SCORECARD_SCHEMA = (
 def monthly_workload_scorecard(spark, data_dir, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
     """Compute the scorecard from every shard source and publish it as the month's partition."""
     t = _sharded(spark, data_dir)
-    card = scorecard.monthly_workload_scorecard(*_scorecard_tables(t), as_of=as_of, period=period)
     path = output_dir(spark, data_dir, "workload_scorecard")
-    write_partitions(card.coalesce(1), path, ["period"])
+    with staged(spark, wl.device_user_rollup(t.device), path) as rollup:
+        card = scorecard.monthly_workload_scorecard(*_scorecard_tables(t), as_of=as_of, period=period, device_rollup=rollup)
+        write_partitions(card.coalesce(1), path, ["period"])
     return (
         read_partitioned(spark, path, SCORECARD_SCHEMA)
         .filter(F.col("period") == F.lit(period))
@@ -188,10 +189,11 @@ def workload_scorecard_by_shard(spark, data_dir, as_of: int = DEFAULT_AS_OF, per
 def scorecard_snapshot(spark, data_dir, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
     """Overlay the month's computed scorecard on the previous month and write it into the history."""
     t = _sharded(spark, data_dir)
-    card = scorecard.monthly_workload_scorecard(*_scorecard_tables(t), as_of=as_of, period=period)
-    snap = scorecard.scorecard_snapshot(t.report_history, card, period)
     path = output_dir(spark, data_dir, "report_history")
-    write_partitions(snap.coalesce(1), path, ["report", "period"])
+    with staged(spark, wl.device_user_rollup(t.device), path) as rollup:
+        card = scorecard.monthly_workload_scorecard(*_scorecard_tables(t), as_of=as_of, period=period, device_rollup=rollup)
+        snap = scorecard.scorecard_snapshot(t.report_history, card, period)
+        write_partitions(snap.coalesce(1), path, ["report", "period"])
     return (
         read_partitioned(spark, path, "entity string, metric string, value decimal(28,6), report string, period date")
         .filter((F.col("report") == F.lit("workload_scorecard")) & (F.col("period") == F.lit(period)))

@@ -134,12 +134,15 @@ def archive_storage_usage(items: DataFrame, lines: DataFrame | None = None) -> D
 
 def last_group(usage: DataFrame) -> DataFrame:
     """Per period, the group with the greatest tag value (null first), with the group count and sum."""
-    ordered = F.struct(F.col("tag_value").isNotNull().alias("has_tag"), F.col("tag_value"))
-    return usage.groupBy("period").agg(
-        F.max_by(F.struct("tag_value", "usage_quantity"), ordered).alias("last"),
-        F.count(F.lit(1)).alias("groups"),
-        F.sum("usage_quantity").cast(SUM_TYPE).alias("total_usage"),
-    ).select("period", "last.tag_value", "last.usage_quantity", "groups", "total_usage")
+    month = Window.partitionBy("period")
+    last_first = month.orderBy(F.col("tag_value").desc_nulls_last())
+    return (
+        usage.withColumn("_rank", F.row_number().over(last_first))
+        .withColumn("groups", F.count(F.lit(1)).over(month))
+        .withColumn("total_usage", F.sum("usage_quantity").over(month).cast(SUM_TYPE))
+        .filter(F.col("_rank") == 1)
+        .select("period", "tag_value", "usage_quantity", "groups", "total_usage")
+    )
 
 
 def cost_breakdown(items: DataFrame, breakdown: CostBreakdown, lines: DataFrame | None = None) -> DataFrame:

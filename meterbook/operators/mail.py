@@ -124,6 +124,12 @@ def mail_attachments(messages: DataFrame, blobs: DataFrame) -> DataFrame:
     return resolve_attachments(attachment_parts(messages), blobs)
 
 
+def last_named_part(parts: DataFrame) -> DataFrame:
+    """Each message's named part with the highest position: a later part overwrites an earlier one."""
+    latest = Window.partitionBy("message_id").orderBy(F.col("part_index").desc())
+    return parts.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def land_reports(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL_RULES) -> DataFrame:
     """One report per deployment and month start: the chosen mail's last named part, named by receipt date.
 
@@ -132,10 +138,7 @@ def land_reports(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL_
     """
     chosen = nearest_report(messages, rules)
     parts = attachment_parts(messages.join(chosen.select(F.col("message_id").alias("id")), "id", "left_semi"))
-    last_part = parts.groupBy("message_id").agg(F.max_by(F.struct("part_index", "attachment_id", "data"), "part_index").alias("p")).select(
-        "message_id", "p.part_index", "p.attachment_id", "p.data", F.lit("x").alias("filename")
-    )
-    resolved = resolve_attachments(last_part, blobs)
+    resolved = resolve_attachments(last_named_part(parts), blobs)
     report_date = F.to_date("received_at")
     return chosen.join(resolved, "message_id").select(
         "deployment",

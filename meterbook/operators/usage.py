@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.config import (
@@ -146,14 +146,10 @@ def period_usage_files(
         .withColumn("period", F.add_months("anchor", -1))
         .filter((F.col("period") >= lit_date(first_period)) & (F.col("period") <= lit_date(last_period)))
     )
-    chosen = dated.groupBy("deployment", "period").agg(
-        F.min_by("file_date", F.struct(F.col("day_distance"), F.datediff(F.lit(dt.date(1970, 1, 1)), "file_date"))).alias(
-            "chosen_date"
-        )
-    )
+    nearest = Window.partitionBy("deployment", "period").orderBy(F.col("day_distance").asc(), F.col("file_date").desc())
     return (
-        dated.join(chosen, ["deployment", "period"])
-        .filter(F.col("file_date") == F.col("chosen_date"))
+        dated.withColumn("_rank", F.dense_rank().over(nearest))
+        .filter(F.col("_rank") == 1)
         .select("deployment", "period", "file_name", "file_date", F.col("day_distance").cast("int"), "rows")
     )
 

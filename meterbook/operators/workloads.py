@@ -110,6 +110,30 @@ def _app_of_platform(apps: Sequence[CloudApp]) -> Column:
     return out
 
 
+def device_user_rollup(devices: DataFrame, apps: Sequence[CloudApp] = CLOUD_APPS) -> DataFrame:
+    """One pass over devices: per (shard, customerid, user_id, workload) counts and bytes.
+
+    ``workload`` is the cloud app of a backed-up app device, or 'endpoint'
+    for an endpoint platform; other devices are dropped.  The cloud-app and
+    endpoint metrics all start from this frame, so inside one plan (the
+    scorecard) the device table is scanned and shuffled once and the exchange
+    is reused; partial aggregation collapses a user's devices map-side.
+    """
+    backed_app = F.coalesce(F.col("cloudapp_backup_initiated"), F.lit(False)) & F.col("cplatform").isin([a.platform for a in apps])
+    endpoint = F.col("cplatform").isin(list(ENDPOINT_PLATFORMS))
+    workload = F.when(backed_app, _app_of_platform(apps)).when(endpoint, F.lit("endpoint"))
+    return (
+        devices.select("shard", "customerid", "user_id", workload.alias("workload"), "device_disabled", "fstotalu", "total_data_usage")
+        .filter(F.col("workload").isNotNull())
+        .groupBy("shard", "customerid", "user_id", "workload")
+        .agg(
+            F.count_if(_flag("device_disabled", 0)).alias("enabled"),
+            F.coalesce(F.sum("fstotalu"), F.lit(0)).cast("bigint").alias("bytes"),
+            F.coalesce(F.sum("total_data_usage"), F.lit(0)).cast("bigint").alias("data_bytes"),
+        )
+    )
+
+
 def tenant_cloud_app_usage_bytes(
     tenants: DataFrame,
     licences: DataFrame,
@@ -117,26 +141,21 @@ def tenant_cloud_app_usage_bytes(
     devices: DataFrame,
     as_of: int = DEFAULT_AS_OF,
     apps: Sequence[CloudApp] = CLOUD_APPS,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Per (app, shard, customerid): enabled backed-up accounts and bytes, times licence rows.
 
     A device counts when its user exists in the same shard and tenant; the
     semi-join is keyed by (shard, user, tenant), so one huge tenant spreads
-    over many partitions.  Devices are then reduced per tenant before the
-    licence join.
+    over many partitions.  Devices arrive already reduced per user and are
+    then reduced per tenant before the licence join.
     """
-    dev = (
-        devices.filter(
-            F.coalesce(F.col("cloudapp_backup_initiated"), F.lit(False))
-            & F.col("cplatform").isin([a.platform for a in apps])
-        )
-        .select("shard", "customerid", "user_id", _app_of_platform(apps).alias("app"), "device_disabled", "fstotalu")
-    )
+    rollup = rollup if rollup is not None else device_user_rollup(devices)
+    dev = rollup.filter(F.col("workload").isin([a.name for a in apps])).withColumnRenamed("workload", "app")
     owners = users.select("shard", F.col("id").alias("user_id"), "customerid")
     dev = dev.join(owners, ["shard", "user_id", "customerid"], "left_semi")
     per_tenant = dev.groupBy("app", "shard", "customerid").agg(
-        F.count_if(_flag("device_disabled", 0)).alias("enabled"),
-        F.coalesce(F.sum("fstotalu"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.sum("enabled").alias("enabled"), F.sum("bytes").alias("bytes")
     )
     lic = commercial_licence_rows(tenants, licences, as_of)
     mult = None
@@ -164,9 +183,9 @@ def tenant_cloud_app_usage(tenants, licences, users, devices, as_of: int = DEFAU
     )
 
 
-def cloud_app_usage(tenants, licences, users, devices, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def cloud_app_usage(tenants, licences, users, devices, as_of: int = DEFAULT_AS_OF, rollup: DataFrame | None = None) -> DataFrame:
     """Per cloud app and shard (and ``all``): enabled accounts and their GiB."""
-    rows = tenant_cloud_app_usage_bytes(tenants, licences, users, devices, as_of)
+    rows = tenant_cloud_app_usage_bytes(tenants, licences, users, devices, as_of, rollup=rollup)
     return shard_figures(
         rows,
         [("active_objects", F.col("active_objects"), "sum"), ("storage_gib", F.col("bytes"), "bytes")],
@@ -178,16 +197,17 @@ def cloud_app_usage(tenants, licences, users, devices, as_of: int = DEFAULT_AS_O
 # --- endpoint backups ----------------------------------------------------------
 
 
-def endpoint_users(users: DataFrame, licences: DataFrame, devices: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def endpoint_users(
+    users: DataFrame, licences: DataFrame, devices: DataFrame, as_of: int = DEFAULT_AS_OF, rollup: DataFrame | None = None
+) -> DataFrame:
     """Users whose tenant holds a live endpoint licence and who own an endpoint device.
 
     Both tests are existence tests (semi-joins), so no row multiplies.
     Returns (shard, customerid, id, enabled).
     """
     lic = endpoint_licence_rows(licences, as_of).select("shard", "customerid")
-    owned = devices.filter(F.col("cplatform").isin(list(ENDPOINT_PLATFORMS))).select(
-        "shard", F.col("user_id").alias("id")
-    )
+    rollup = rollup if rollup is not None else device_user_rollup(devices)
+    owned = rollup.filter(F.col("workload") == F.lit("endpoint")).select("shard", F.col("user_id").alias("id"))
     return (
         users.join(lic, ["shard", "customerid"], "left_semi")
         .join(owned, ["shard", "id"], "left_semi")
@@ -195,9 +215,9 @@ def endpoint_users(users: DataFrame, licences: DataFrame, devices: DataFrame, as
     )
 
 
-def endpoint_user_counts(users, licences, devices, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def endpoint_user_counts(users, licences, devices, as_of: int = DEFAULT_AS_OF, rollup: DataFrame | None = None) -> DataFrame:
     """Per shard: distinct enabled endpoint users and distinct device owners (enabled or not)."""
-    per_user = endpoint_users(users, licences, devices, as_of).groupBy("shard", "id").agg(F.bool_or("enabled").alias("enabled"))
+    per_user = endpoint_users(users, licences, devices, as_of, rollup).groupBy("shard", "id").agg(F.bool_or("enabled").alias("enabled"))
     return shard_figures(
         per_user,
         [("active_users", F.when(F.col("enabled"), 1).otherwise(0), "sum"), ("device_owners", F.lit(1), "count")],
@@ -212,16 +232,15 @@ def endpoint_device_owners(users, licences, devices, as_of: int = DEFAULT_AS_OF)
     return endpoint_user_counts(users, licences, devices, as_of).select("shard", F.col("device_owners").alias("users"))
 
 
-def tenant_endpoint_storage_bytes(users, licences, devices, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+def tenant_endpoint_storage_bytes(users, licences, devices, as_of: int = DEFAULT_AS_OF, rollup: DataFrame | None = None) -> DataFrame:
     """Per (shard, device customerid): endpoint data bytes of enabled users, once per licence row."""
-    dev = devices.filter(F.col("cplatform").isin(list(ENDPOINT_PLATFORMS))).select(
-        "shard", "customerid", "user_id", "total_data_usage"
-    )
+    rollup = rollup if rollup is not None else device_user_rollup(devices)
+    dev = rollup.filter(F.col("workload") == F.lit("endpoint"))
     enabled = users.filter(_flag("user_disabled", 0)).select("shard", F.col("id").alias("user_id"))
     per_tenant = (
         dev.join(enabled, ["shard", "user_id"], "left_semi")
         .groupBy("shard", "customerid")
-        .agg(F.coalesce(F.sum("total_data_usage"), F.lit(0)).cast("bigint").alias("bytes"))
+        .agg(F.sum("data_bytes").alias("bytes"))
     )
     lic = endpoint_licence_rows(licences, as_of)
     return per_tenant.join(lic, ["shard", "customerid"]).select(
@@ -229,8 +248,8 @@ def tenant_endpoint_storage_bytes(users, licences, devices, as_of: int = DEFAULT
     )
 
 
-def endpoint_storage(users, licences, devices, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    rows = tenant_endpoint_storage_bytes(users, licences, devices, as_of)
+def endpoint_storage(users, licences, devices, as_of: int = DEFAULT_AS_OF, rollup: DataFrame | None = None) -> DataFrame:
+    rows = tenant_endpoint_storage_bytes(users, licences, devices, as_of, rollup)
     return shard_figures(rows, [("storage_gib", F.col("bytes"), "bytes")]).select("shard", "storage_gib")
 
 

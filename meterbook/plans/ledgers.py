@@ -70,19 +70,45 @@ def period_billing_figures(lines: DataFrame) -> DataFrame:
     )
 
 
-def _one_row(spark: SparkSession, period: dt.date) -> DataFrame:
-    return spark.range(1).select(lit_date(period).alias("period"))
+def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A period-level frame in long form: (metric, value) per column."""
+    return df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast(SUM_TYPE).alias("value")) for c in columns]))
+    )
+
+
+def _fold(spark: SparkSession, period: dt.date, parts: Sequence[DataFrame], metrics: Sequence[str]) -> DataFrame:
+    """Fold (metric, value) cells into one row for ``period``: one column per metric, null when absent.
+
+    A global aggregation of conditional maxima always yields exactly one row,
+    so every piece (usage, billing, carried figures) is attached without a join.
+    """
+    seed = spark.range(1).select(F.lit(None).cast("string").alias("metric"), F.lit(None).cast(SUM_TYPE).alias("value"))
+    cells = seed
+    for part in parts:
+        cells = cells.unionByName(part)
+    return cells.agg(*[F.max(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(m) for m in metrics]).select(
+        lit_date(period).alias("period"), *metrics
+    )
 
 
 def _zero(c: str, dtype: str = SUM_TYPE) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast(dtype).alias(c)
 
 
+USAGE_FIGURES = ("eval_count", "paid_count", *USAGE_VALUES)
+PUBLIC_BILLING = ("standard_storage_usage", "archive_storage_usage", "public_total_cost", "public_s3_cost", "public_dynamodb_cost", "public_ec2_cost")
+GOV_BILLING = ("gov_total_cost", "gov_s3_cost", "gov_dynamodb_cost", "gov_ec2_cost", "gov_rds_cost")
+
+
+def _period_pieces(usage: DataFrame, lines: DataFrame, period: dt.date, billing_columns: Sequence[str]) -> list[DataFrame]:
+    at = lit_date(period)
+    bill = period_billing_figures(lines.filter(F.col("period") == at))
+    return [_cells(usage.filter(F.col("period") == at), USAGE_FIGURES), _cells(bill, billing_columns)]
+
+
 def _carried(history: DataFrame, carry, period: dt.date) -> DataFrame:
-    vals = carried_values(history, carry.report, carry.metrics, period)
-    return vals.groupBy().pivot("metric", list(carry.metrics)).agg(F.first("value")).select(
-        *[F.col(m).cast(SUM_TYPE).alias(m) for m in carry.metrics]
-    )
+    return carried_values(history, carry.report, carry.metrics, period).select("metric", F.col("value").cast(SUM_TYPE))
 
 
 def public_ledger(
@@ -101,9 +127,8 @@ def public_ledger(
     spark = items.sparkSession
     lines = lines if lines is not None else billing.current_lines(items)
     usage = usage if usage is not None else period_usage(rows, PUBLIC_DEPLOYMENTS, period, period)
-    bill = period_billing_figures(lines.filter(F.col("period") == lit_date(period)))
-    carried = _carried(history, PUBLIC_LEDGER_CARRY, period)
-    row = _attach_single(_one_row(spark, period).join(usage, "period", "left").join(bill, "period", "left"), carried)
+    pieces = _period_pieces(usage, lines, period, PUBLIC_BILLING) + [_carried(history, PUBLIC_LEDGER_CARRY, period)]
+    row = _fold(spark, period, pieces, [*USAGE_FIGURES, *PUBLIC_BILLING, *PUBLIC_LEDGER_CARRY.metrics])
     return row.select(
         "period",
         period_label(F.col("period"), "month").alias("label"),
@@ -120,15 +145,6 @@ def public_ledger(
     )
 
 
-def _attach_single(row: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a frame that has exactly one row (a global aggregate) to a one-row frame.
-
-    Both sides are global aggregates of one row, so a join on a constant key
-    is exact and bounded; no data-sized cross product can arise.
-    """
-    return row.withColumn("_one", F.lit(1)).join(single.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-
-
 def gov_ledger(
     rows: DataFrame,
     items: DataFrame,
@@ -142,9 +158,8 @@ def gov_ledger(
     spark = items.sparkSession
     lines = lines if lines is not None else billing.current_lines(items)
     usage = usage if usage is not None else period_usage(rows, GOV_DEPLOYMENTS, period, period)
-    bill = period_billing_figures(lines.filter(F.col("period") == lit_date(period)))
-    carried = _carried(history, GOV_LEDGER_CARRY, period)
-    row = _attach_single(_one_row(spark, period).join(usage, "period", "left").join(bill, "period", "left"), carried)
+    pieces = _period_pieces(usage, lines, period, GOV_BILLING) + [_carried(history, GOV_LEDGER_CARRY, period)]
+    row = _fold(spark, period, pieces, [*USAGE_FIGURES, *GOV_BILLING, *GOV_LEDGER_CARRY.metrics])
     return row.select(
         "period",
         F.last_day("period").alias("month_end"),
@@ -176,9 +191,8 @@ def gov_cost_matrix(
     spark = items.sparkSession
     lines = lines if lines is not None else billing.current_lines(items)
     usage = usage if usage is not None else period_usage(rows, GOV_DEPLOYMENTS, period, period)
-    bill = period_billing_figures(lines.filter(F.col("period") == lit_date(period)))
-    carried = _carried(history, GOV_MATRIX_CARRY, period)
-    row = _attach_single(_one_row(spark, period).join(usage, "period", "left").join(bill, "period", "left"), carried)
+    pieces = _period_pieces(usage, lines, period, GOV_BILLING) + [_carried(history, GOV_MATRIX_CARRY, period)]
+    row = _fold(spark, period, pieces, [*USAGE_FIGURES, *GOV_BILLING, *GOV_MATRIX_CARRY.metrics])
     new_values = [
         ("total_cost", _zero("gov_total_cost")),
         ("s3_cost", _zero("gov_s3_cost")),

@@ -47,9 +47,15 @@ def scorecard_by_shard(
     stats: DataFrame,
     as_of: int = DEFAULT_AS_OF,
     period: dt.date = DEFAULT_PERIOD,
+    device_rollup: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per workload and shard (us0, ap1 and all); a missing figure is 0."""
-    apps = wl.cloud_app_usage(tenants, licences, users, devices, as_of).withColumnRenamed("app", "workload")
+    """One row per workload and shard (us0, ap1 and all); a missing figure is 0.
+
+    ``device_rollup`` (from :func:`meterbook.operators.workloads.device_user_rollup`)
+    may be given already materialised, so the device table is read once for the
+    cloud-app and endpoint figures together.
+    """
+    apps = wl.cloud_app_usage(tenants, licences, users, devices, as_of, device_rollup).withColumnRenamed("app", "workload")
     resources_fig = wl.resource_usage(resources, licences, as_of)
     teams = wl.teams_usage(resources, stats, licences, as_of).withColumn("workload", F.lit("teams"))
     groups = (
@@ -69,8 +75,8 @@ def scorecard_by_shard(
     suite_rows = objects.join(suite_figs, ["suite", "shard"], "left")
     endpoint = (
         wl.endpoint_tenants_and_seats(licences, as_of)
-        .join(wl.endpoint_user_counts(users, licences, devices, as_of), "shard")
-        .join(wl.endpoint_storage(users, licences, devices, as_of), "shard")
+        .join(wl.endpoint_user_counts(users, licences, devices, as_of, device_rollup), "shard")
+        .join(wl.endpoint_storage(users, licences, devices, as_of, device_rollup), "shard")
         .select(
             F.lit("endpoint").alias("workload"),
             F.lit("endpoint").alias("suite"),
@@ -95,15 +101,19 @@ def scorecard_by_shard(
     )
 
 
-def workload_scorecard_by_shard(*tables: DataFrame, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+def workload_scorecard_by_shard(
+    *tables: DataFrame, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD, device_rollup: DataFrame | None = None
+) -> DataFrame:
     """The per-shard partials (us0 and ap1) of the scorecard."""
-    return scorecard_by_shard(*tables, as_of=as_of, period=period).filter(F.col("shard").isin(list(SHARDS)))
+    return scorecard_by_shard(*tables, as_of=as_of, period=period, device_rollup=device_rollup).filter(F.col("shard").isin(list(SHARDS)))
 
 
-def monthly_workload_scorecard(*tables: DataFrame, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+def monthly_workload_scorecard(
+    *tables: DataFrame, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD, device_rollup: DataFrame | None = None
+) -> DataFrame:
     """The scorecard: every figure is the two shards added."""
     return (
-        scorecard_by_shard(*tables, as_of=as_of, period=period)
+        scorecard_by_shard(*tables, as_of=as_of, period=period, device_rollup=device_rollup)
         .filter(F.col("shard") == F.lit(ALL))
         .select(*SCORECARD_COLUMNS)
     )

@@ -75,3 +75,26 @@ def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     finally:
         p, fs = _fs(spark, staging)
         fs.delete(p, True)
+
+
+class staged:
+    """Context manager: write ``df`` once to a fresh folder beside ``near_path`` and read it back.
+
+    Several parts of one plan can then read the same materialised rows
+    instead of each recomputing them from the source; the folder is created
+    here and removed on exit.
+    """
+
+    def __init__(self, spark: SparkSession, df: DataFrame, near_path: str):
+        import uuid
+
+        self.spark, self.df = spark, df
+        self.path = f"{near_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+
+    def __enter__(self) -> DataFrame:
+        self.df.write.mode("errorifexists").parquet(self.path)
+        return self.spark.read.schema(self.df.schema).parquet(self.path)
+
+    def __exit__(self, *exc) -> None:
+        p, fs = _fs(self.spark, self.path)
+        fs.delete(p, True)

@@ -34,10 +34,7 @@ def batch_choices(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL
     best = Window.partitionBy(*KEY).orderBy(*mail.choice_order())
     chosen = ranked.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1).drop("_rank")
     parts = mail.attachment_parts(messages.join(chosen.select(F.col("message_id").alias("id")), "id", "left_semi"))
-    last = parts.groupBy("message_id").agg(
-        F.max_by(F.struct("part_index", "attachment_id", "data", "filename"), "part_index").alias("p")
-    ).select("message_id", "p.part_index", "p.filename", "p.attachment_id", "p.data")
-    resolved = mail.resolve_attachments(last, blobs).select("message_id", "content", F.lit(True).alias("has_part"))
+    resolved = mail.resolve_attachments(mail.last_named_part(parts), blobs).select("message_id", "content", F.lit(True).alias("has_part"))
     report_date = F.to_date("received_at")
     return chosen.join(resolved, "message_id", "left").select(
         "message_id",
