@@ -400,3 +400,11 @@ def monthly_cogs_close(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_da
         .filter(F.col("report").isin(reports) & (F.col("period") == F.lit(period)))
         .select("report", "period", "entity", "metric", "value")
     )
+
+
+def tenant_storage_cost_share(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """The month's public S3 cost shared among tenants in proportion to their backed-up bytes."""
+    from meterbook.plans.allocation import tenant_storage_cost_share as share
+
+    t = _t(spark, data_dir)
+    return share(t.device, t.cloud_resource, t.resource_stat, t.billing_line_item, period)

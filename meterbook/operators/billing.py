@@ -237,12 +237,12 @@ def monthly_tag_cost(items: DataFrame, exclude_record_types: Sequence[str] = ("C
 def restatement_audit(items: DataFrame) -> DataFrame:
     """Per usage month: lines, restated and re-delivered lines, cost moved by restatements, late lines.
 
-    The input is hash-partitioned on the line id once; both aggregation levels
-    (per version, then per line) reuse that partitioning, so there is one shuffle.
+    Repeated copies collapse in the map-side partial aggregation per version,
+    so a line delivered very many times never reaches one task whole; the
+    per-line step then sees one row per version.
     """
     per_version = (
         items.select("line_item_id", "bill_loaded_at", "usage_date", "net_amortized_cost")
-        .repartition("line_item_id")
         .groupBy("line_item_id", "bill_loaded_at")
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -70,8 +70,10 @@ def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     try:
+        # No repartition by the partition columns: one large month would then
+        # be written by a single task.  Each task writes its own files.
         staged = spark.read.schema(df.schema).parquet(staging)
-        write_partitions(staged.repartition(*partition_by), path, partition_by)
+        write_partitions(staged, path, partition_by)
     finally:
         p, fs = _fs(spark, staging)
         fs.delete(p, True)

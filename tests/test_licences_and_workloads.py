@@ -156,3 +156,20 @@ def test_shard_rows_add_up_and_owners_bound_active_users(spark, sf001):
         if shard == "all":
             continue
         assert sum(t["active_objects"] for t in tenants if t["app"] == app and t["shard"] == shard) == r["active_objects"]
+
+
+def test_storage_cost_shares_add_up_to_the_month_cost(spark, sf001):
+    from meterbook import jobs
+    from meterbook.operators import billing
+    from meterbook.sources.tables import read_table
+
+    rows = jobs.tenant_storage_cost_share(spark, sf001).collect()
+    s3 = [r["s3_cost"] for r in billing.public_cost(read_table(spark, sf001, "billing_line_item")).collect() if str(r["period"]) == "2025-06-01"][0]
+    assert sum(r["share"] for r in rows) == pytest.approx(1.0)
+    assert float(sum(r["allocated_s3_cost"] for r in rows)) == pytest.approx(float(s3), abs=1e-6 * len(rows))
+    footprint = jobs.tenant_workload_footprint(spark, sf001).collect()
+    gib_by_tenant = {}
+    for r in footprint:
+        gib_by_tenant[(r["shard"], r["customerid"])] = gib_by_tenant.get((r["shard"], r["customerid"]), 0.0) + r["storage_gib"]
+    for r in rows:
+        assert r["storage_gib"] == pytest.approx(gib_by_tenant[(r["shard"], r["customerid"])])
