@@ -8,12 +8,15 @@ from meterbook.functions.columns import (
     classify_deployment,
     decode_urlsafe_base64,
     epoch_millis_to_time,
+    epoch_seconds_to_time,
     file_date,
     gib,
     header_value,
+    in_period,
     is_number_text,
     lit_date,
     money_label,
+    month_bounds,
     month_start,
     number_or_zero,
     period_label,
@@ -21,6 +24,7 @@ from meterbook.functions.columns import (
     report_scope,
     subject_date,
     sum_or_zero,
+    time_to_epoch_seconds,
     total_bytes,
 )
 
@@ -28,12 +32,15 @@ __all__ = [
     "classify_deployment",
     "decode_urlsafe_base64",
     "epoch_millis_to_time",
+    "epoch_seconds_to_time",
     "file_date",
     "gib",
     "header_value",
+    "in_period",
     "is_number_text",
     "lit_date",
     "money_label",
+    "month_bounds",
     "month_start",
     "number_or_zero",
     "period_label",
@@ -41,5 +48,6 @@ __all__ = [
     "report_scope",
     "subject_date",
     "sum_or_zero",
+    "time_to_epoch_seconds",
     "total_bytes",
 ]

@@ -129,3 +129,39 @@ def money_label(c: Column | str) -> Column:
     """Dollars to two places, for display only."""
     c = F.col(c) if isinstance(c, str) else c
     return F.format_string("$%.2f", c)
+
+
+def epoch_seconds_to_time(c: Column | str) -> Column:
+    """A timestamp from epoch seconds."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_seconds(c)
+
+
+def time_to_epoch_seconds(c: Column | str) -> Column:
+    """Epoch seconds of a timestamp (comparable with raw expiry columns)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.unix_seconds(c)
+
+
+def month_bounds(as_of: Column | str, window_days: int = 7) -> Column:
+    """The run's month boundaries from a date: this month's first day, last month's first and
+    last day, and the window of ``window_days`` either side of this month's first day.
+
+    Returns a struct (this_month, last_month, last_month_end, window_start, window_end).
+    """
+    as_of = F.col(as_of) if isinstance(as_of, str) else as_of
+    this_month = F.trunc(as_of.cast("date"), "month")
+    last_month = F.add_months(this_month, -1)
+    return F.struct(
+        this_month.alias("this_month"),
+        last_month.alias("last_month"),
+        F.last_day(last_month).alias("last_month_end"),
+        F.date_sub(this_month, window_days).alias("window_start"),
+        F.date_add(this_month, window_days).alias("window_end"),
+    )
+
+
+def in_period(c: Column | str, start: Column, end: Column) -> Column:
+    """``start <= c < end``: a half-open billing window such as [first of last month, first of this month)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c >= start) & (c < end)

@@ -111,3 +111,37 @@ def test_csv_records_match_python_csv_reader_with_reordered_headers(spark, newli
            for r in mail.parse_reports(landed).collect()]
     expected = [(rec[1], rec[2], rec[3], rec[4], rec[0], None) for rec in csv.reader(io.StringIO(text))][1:]
     assert sorted(got) == sorted(expected)
+
+
+def test_report_folder_reader_maps_columns_by_each_files_header(spark, tmp_path):
+    # Two made-up report files with the same customers and the measure columns in different orders.
+    rows = [["Acme, Inc", "Active", "Paid", "10", "2", "1.5", "0.5"], ["Beta", "Created", "Eval", "n/a", "", "3", "1"]]
+    headers = ["Customer Name", "Customer State", "Customer Type", "Licensed Users", "Users with at least 1 device",
+               "Storage_Used_In_GB", "S3_Usage_In_GB"]
+    order_b = [0, 1, 2, 6, 5, 4, 3]
+    for name, order in (("us0_Complete_Report_2025-03-03.csv", list(range(7))), ("ap1_Complete_Report_2025-03-03.csv", order_b)):
+        buf = io.StringIO()
+        w = csv.writer(buf)
+        w.writerow([headers[i] for i in order])
+        for r in rows:
+            w.writerow([r[i] for i in order])
+        (tmp_path / name).write_text(buf.getvalue())
+    from meterbook.sources.tables import read_usage_reports
+
+    got = read_usage_reports(spark, str(tmp_path))
+    summary = {r["file_name"]: r for r in usage.report_summary(got.withColumn("customer_id", F.lit("x"))).collect()}
+    a, b = summary["us0_Complete_Report_2025-03-03.csv"], summary["ap1_Complete_Report_2025-03-03.csv"]
+    for m in ("eval_count", "paid_count", "licensed_users", "active_users", "storage_used_gb", "s3_usage_gb"):
+        assert a[m] == b[m]
+    assert (a["paid_count"], a["licensed_users"], a["s3_usage_gb"]) == (1, Decimal("10"), Decimal("0.5"))
+
+
+def test_month_bounds_and_period_window(spark):
+    from meterbook.functions import in_period, month_bounds
+
+    r = spark.range(1).select(month_bounds(F.lit(dt.date(2025, 7, 15))).alias("b")).select("b.*").collect()[0]
+    assert (r["this_month"], r["last_month"], r["last_month_end"]) == (dt.date(2025, 7, 1), dt.date(2025, 6, 1), dt.date(2025, 6, 30))
+    assert (r["window_start"], r["window_end"]) == (dt.date(2025, 6, 24), dt.date(2025, 7, 8))
+    days = spark.createDataFrame([(dt.date(2025, 5, 31),), (dt.date(2025, 6, 1),), (dt.date(2025, 6, 30),), (dt.date(2025, 7, 1),)], "d date")
+    kept = [x["d"] for x in days.filter(in_period("d", F.lit(dt.date(2025, 6, 1)), F.lit(dt.date(2025, 7, 1)))).collect()]
+    assert kept == [dt.date(2025, 6, 1), dt.date(2025, 6, 30)]
