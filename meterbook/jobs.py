@@ -408,3 +408,13 @@ def tenant_storage_cost_share(spark, data_dir, period: dt.date = DEFAULT_PERIOD)
 
     t = _t(spark, data_dir)
     return share(t.device, t.cloud_resource, t.resource_stat, t.billing_line_item, period)
+
+
+def scorecard_trend(spark, data_dir) -> DataFrame:
+    """Month-over-month change of each published scorecard cell."""
+    return history.scorecard_trend(_t(spark, data_dir).report_history)
+
+
+def billing_late_cost(spark, data_dir) -> DataFrame:
+    """Per usage month and account, the cost of lines that arrived after the month was closed."""
+    return billing.late_cost(_t(spark, data_dir).billing_line_item)

@@ -296,3 +296,34 @@ def flatten_cost_responses(responses: DataFrame, metric: str = "NetAmortizedCost
             F.try_element_at(F.col("g.Metrics"), F.lit(metric))["Amount"].try_cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)
         ).alias("amount"),
     )
+
+
+def late_cost(items: DataFrame, exclude_record_types: Sequence[str] = ("Credit", "Refund"), close_day: int = 8) -> DataFrame:
+    """Per usage month and account: cost of current lines, and the part that arrived after the month closed.
+
+    A line is late when its current version was loaded at or after 00:00 UTC
+    on day ``close_day`` of the month after its usage month.
+    """
+    lines = current_lines(items, ["usage_date", "linked_account", "record_type", "net_amortized_cost", "bill_loaded_at"])
+    closed = F.to_timestamp(F.date_add(F.add_months(F.col("period"), 1), close_day - 1))
+    late = F.col("bill_loaded_at") >= closed
+    cost = F.coalesce(F.col("net_amortized_cost"), F.lit(0))
+    return (
+        lines.filter(~F.coalesce(F.col("record_type").isin(list(exclude_record_types)), F.lit(False)))
+        .groupBy("period", "linked_account")
+        .agg(
+            sum_or_zero(cost).alias("cost"),
+            sum_or_zero(F.when(late, cost)).alias("late_cost"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(late).alias("late_lines"),
+        )
+        .select(
+            "period",
+            "linked_account",
+            "cost",
+            "late_cost",
+            "lines",
+            "late_lines",
+            F.when(F.col("cost") != 0, F.col("late_cost").cast("double") / F.col("cost").cast("double")).alias("late_share"),
+        )
+    )

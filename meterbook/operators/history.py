@@ -106,3 +106,34 @@ def overlay(template: DataFrame, computed: DataFrame, keys: Sequence[str]) -> Da
         .otherwise(F.col("template_value"))
         .alias("value"),
     )
+
+
+def scorecard_trend(history: DataFrame, report: str = "workload_scorecard") -> DataFrame:
+    """Month-over-month change of every published cell of a report.
+
+    Per (entity, metric, period): the current value, the value of the calendar
+    month before (null when that month is absent), their difference and the
+    relative change (null when there is no earlier value or it is 0).  Each
+    window partition is one series, as long as the number of months.
+    """
+    cells = current_cells(history.filter(F.col("report") == F.lit(report)))
+    series = Window.partitionBy("entity", "metric").orderBy("period")
+    prev_period = F.lag("period").over(series)
+    prev_value = F.lag("value").over(series)
+    with_prev = cells.select(
+        "entity",
+        "metric",
+        "period",
+        "value",
+        F.when(prev_period == F.add_months(F.col("period"), -1), prev_value).alias("previous_value"),
+    )
+    change = (F.col("value") - F.col("previous_value")).cast("decimal(38,6)")
+    return with_prev.select(
+        "entity",
+        "metric",
+        "period",
+        "value",
+        "previous_value",
+        change.alias("change"),
+        F.when(F.col("previous_value") != 0, change.cast("double") / F.col("previous_value").cast("double")).alias("change_pct"),
+    )

@@ -36,10 +36,11 @@ def _scope_of(deployment) -> F.Column:
 
 
 def usage_from_landed(landed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Per (period, scope): landed reports, live Eval/Paid counts and live Paid sums."""
+    """Per (period, scope): landed reports with content, live Eval/Paid counts and live Paid sums."""
     parsed = parsed if parsed is not None else mail.parse_reports(landed)
     reports = (
-        landed.select(F.add_months("anchor", -1).alias("period"), _scope_of(F.col("deployment")).alias("scope"), "deployment", "anchor")
+        landed.filter(F.col("content").isNotNull())
+        .select(F.add_months("anchor", -1).alias("period"), _scope_of(F.col("deployment")).alias("scope"), "deployment", "anchor")
         .filter(F.col("scope").isNotNull())
         .groupBy("period", "scope")
         .agg(F.count(F.lit(1)).alias("reports"))
