@@ -126,9 +126,9 @@ def report_file_name(deployment: Column | str, report_date: Column | str) -> Col
 
 
 def money_label(c: Column | str) -> Column:
-    """Dollars to two places, for display only."""
+    """Dollars to two places (exact decimal, half up), for display only."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.format_string("$%.2f", c)
+    return F.concat(F.lit("$"), F.round(c.cast("decimal(38,6)"), 2).cast("decimal(38,2)").cast("string"))
 
 
 def epoch_seconds_to_time(c: Column | str) -> Column:

@@ -120,3 +120,42 @@ def read_usage_reports(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("date").alias("anchor"),
     )
     return parse_reports(files).drop("deployment", "anchor")
+
+
+def read_sharded_jdbc(
+    spark: SparkSession,
+    table: str,
+    urls: Mapping[str, str],
+    partition_column: str = "id",
+    bounds: Mapping[str, tuple[int, int]] | None = None,
+    partitions: int = 64,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One logical table read over JDBC from every shard's database, with a ``shard`` column.
+
+    Each shard is read in ``partitions`` parallel range queries on
+    ``partition_column`` (bounds per shard, e.g. the id range), so no single
+    connection streams a whole table; filters and column selection are pushed
+    into the generated SQL.  A missing shard URL fails the read.
+    """
+    missing = [s for s in SHARDS if s not in urls]
+    if missing:
+        raise ValueError(f"no JDBC source for shard(s) {missing} of table {table}")
+    parts = []
+    for shard, url in urls.items():
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for k, v in (properties or {}).items():
+            reader = reader.option(k, v)
+        if bounds and shard in bounds:
+            low, high = bounds[shard]
+            reader = (
+                reader.option("partitionColumn", partition_column)
+                .option("lowerBound", str(low))
+                .option("upperBound", str(high))
+                .option("numPartitions", str(partitions))
+            )
+        parts.append(reader.load().withColumn("shard", F.lit(shard)))
+    out = parts[0]
+    for df in parts[1:]:
+        out = out.unionByName(df)
+    return out

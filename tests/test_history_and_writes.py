@@ -56,3 +56,25 @@ def test_close_writes_four_report_regions_for_the_period(spark, sf0001):
     reports = {r["report"] for r in cells.select("report").distinct().collect()}
     assert reports == {"public_ledger", "gov_ledger", "gov_cost_matrix", "account_cost_matrix"}
     assert cells.filter(F.col("period") != dt.date(2025, 6, 1)).count() == 0
+
+
+def test_matrix_publishes_one_column_per_month_oldest_first(spark):
+    from meterbook.plans.ledgers import matrix_wide
+
+    long = spark.createDataFrame(
+        [("a", "total_cost", M[1], Decimal(2)), ("a", "total_cost", M[0], Decimal(1)), ("a", "budget", M[1], None)],
+        "linked_account string, metric string, period date, value decimal(38,6)",
+    )
+    wide = matrix_wide(long, ["linked_account", "metric"], [M[1], M[0]])
+    assert wide.columns == ["linked_account", "metric", "2025-01", "2025-02"]
+    got = {r["metric"]: (r["2025-01"], r["2025-02"]) for r in wide.collect()}
+    assert got == {"total_cost": (Decimal(1), Decimal(2)), "budget": (None, None)}
+
+
+def test_money_and_period_labels(spark):
+    from meterbook.functions import money_label, period_label
+
+    r = spark.createDataFrame([(Decimal("1234.5"), M[1])], "c decimal(38,6), d date").select(
+        money_label("c").alias("m"), period_label("d", "month").alias("a"), period_label("d", "day").alias("b"),
+        period_label("d", "name").alias("n")).collect()[0]
+    assert (r["m"], r["a"], r["b"], r["n"]) == ("$1234.50", "02/2025", "02/01/2025", "February-2025")
