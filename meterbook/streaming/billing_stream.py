@@ -1,12 +1,21 @@
 """Monthly cost per account and service, kept current while billing lines stream in.
 
-Each micro-batch is upserted into the current billing table (latest load of a
-line wins), then the monthly cost of exactly the months that batch touched is
-recomputed from the current table and its partitions replaced.  A late line
-updates its own month; a restatement replaces the earlier version's
-contribution because the month is recomputed from current versions only.
-Both steps are idempotent, so a batch replayed after a failure, or a restart
-from the checkpoint, leaves the same result.
+The stream keeps, in Structured Streaming's state store, one entry per billing
+line: its latest version (the row with the latest load time) and every usage
+month any of its versions fell in.  Each micro-batch emits the lines it
+changed (update mode); ``foreachBatch`` then rewrites exactly the months those
+lines live or lived in:
+
+* the current table's rows of those months, minus the changed lines, plus the
+  changed lines' latest versions, replace those month partitions;
+* the monthly cost of those months is recomputed from the current table.
+
+A late line updates its own month; a restatement replaces the earlier
+version's contribution, even when it moves the line to another month, because
+that month is rewritten without it.  Per-batch work is proportional to the
+touched months, not to the whole table.  Replaying a batch after a failure
+gives the same partitions, and a restart resumes from the checkpoint with the
+state intact.
 """
 
 from __future__ import annotations
@@ -16,9 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.columns import SUM_TYPE, sum_or_zero
+from meterbook.functions.columns import SUM_TYPE, month_start, sum_or_zero
+from meterbook.operators.billing import BILLING_COLUMNS
 from meterbook.sources import billing_table
-from meterbook.sources.sinks import read_partitioned, write_partitions
+from meterbook.sources.sinks import path_exists, read_partitioned, rewrite_partitions, write_partitions
 from meterbook.sources.tables import BILLING_SCHEMA
 
 MONTHLY_SCHEMA = "linked_account string, service string, cost decimal(38,6), lines bigint, period date"
@@ -33,13 +43,36 @@ def monthly_cost(current: DataFrame, exclude_record_types: Sequence[str] = ("Cre
     )
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, current_path: str, monthly_path: str) -> None:
-    """Upsert one batch and refresh the monthly cost of the months it touched."""
-    periods = billing_table.upsert(spark, batch, current_path)
-    if not periods:
-        return
-    current = billing_table.read_current(spark, current_path).filter(F.col("period").isin(periods))
-    write_partitions(monthly_cost(current).repartition("period"), monthly_path, ["period"])
+def line_versions(lines: DataFrame) -> DataFrame:
+    """Per line id: its latest version and every usage month its versions fell in (stateful when streaming)."""
+    with_period = lines.withColumn("period", month_start("usage_date"))
+    return with_period.groupBy("line_item_id").agg(
+        F.max_by(F.struct(*BILLING_COLUMNS, "period"), "bill_loaded_at").alias("current"),
+        F.collect_set("period").alias("periods"),
+    )
+
+
+def apply_changes(spark: SparkSession, changed: DataFrame, current_path: str, monthly_path: str) -> None:
+    """Rewrite the months touched by changed lines in the current table and the monthly cost."""
+    changed = changed.persist()
+    try:
+        periods = [r["p"] for r in changed.select(F.explode("periods").alias("p")).distinct().collect()]
+        if not periods:
+            return
+        latest = changed.select("current.*").filter(F.col("period").isin(periods))
+        merged = latest
+        if path_exists(spark, current_path):
+            kept = (
+                billing_table.read_current(spark, current_path)
+                .filter(F.col("period").isin(periods))
+                .join(changed.select("line_item_id"), "line_item_id", "left_anti")
+            )
+            merged = kept.unionByName(latest)
+        rewrite_partitions(spark, merged.select(*billing_table.CURRENT_COLUMNS), current_path, ["period"])
+        current = billing_table.read_current(spark, current_path).filter(F.col("period").isin(periods))
+        write_partitions(monthly_cost(current), monthly_path, ["period"])
+    finally:
+        changed.unpersist()
 
 
 def start(
@@ -50,10 +83,12 @@ def start(
     checkpoint: str,
     files_per_batch: int = 1,
 ):
-    """Start the stream over billing export files arriving in ``source_dir``."""
+    """Start the stream over billing export files arriving in ``source_dir``; runs what is available."""
     lines = spark.readStream.schema(BILLING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     return (
-        lines.writeStream.foreachBatch(lambda df, _batch_id: apply_batch(df.sparkSession, df, current_path, monthly_path))
+        line_versions(lines)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, _batch_id: apply_changes(df.sparkSession, df, current_path, monthly_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -62,3 +97,7 @@ def start(
 
 def read_monthly(spark: SparkSession, monthly_path: str) -> DataFrame:
     return read_partitioned(spark, monthly_path, MONTHLY_SCHEMA).select("period", "linked_account", "service", "cost", "lines")
+
+
+def read_current(spark: SparkSession, current_path: str) -> DataFrame:
+    return billing_table.read_current(spark, current_path)
