@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 from meterbook.config import DEFAULT_AS_OF, SUITES, Suite
 
 
+# The predicates below are plain comparisons on raw columns, so a filter on them
+# reaches the Parquet scan.  They are null when an input is null, which a filter,
+# count_if or bool_or treats as false; wrap in coalesce where a non-null value is output.
+
+
 def suite_valid(suite: Suite, as_of: int = DEFAULT_AS_OF) -> Column:
     """The suite's expiry is strictly after ``as_of``; a null expiry never is."""
-    return F.coalesce(F.col(suite.expiry) > F.lit(as_of), F.lit(False))
+    return F.col(suite.expiry) > F.lit(as_of)
 
 
 def is_commercial(c: str = "type") -> Column:
     """``type`` equals 'Commercial' exactly; case and white space matter."""
-    return F.coalesce(F.col(c) == F.lit("Commercial"), F.lit(False))
+    return F.col(c) == F.lit("Commercial")
 
 
 def endpoint_valid(as_of: int = DEFAULT_AS_OF) -> Column:
     """Endpoint licence: non-zero device seats (negatives pass) and timelimit after ``as_of``."""
-    return F.coalesce((F.col("total_device_users") != 0) & (F.col("timelimit") > F.lit(as_of)), F.lit(False))
+    return (F.col("total_device_users") != 0) & (F.col("timelimit") > F.lit(as_of))
 
 
 def with_existing_tenant(licences: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def licensed_tenants(tenants: DataFrame, licences: DataFrame, as_of: int = DEFAU
             "licence_id",
             "type",
             "seats",
-            is_commercial().alias("commercial"),
+            F.coalesce(is_commercial(), F.lit(False)).alias("commercial"),
         )
     )
 

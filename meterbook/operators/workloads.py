@@ -42,8 +42,8 @@ from meterbook.operators.shards import shard_figures
 
 
 def _flag(c: str, value: int) -> Column:
-    """``c = value``, where null never matches."""
-    return F.coalesce(F.col(c) == F.lit(value), F.lit(False))
+    """``c = value``; null when ``c`` is null, which filters and counts treat as no match."""
+    return F.col(c) == F.lit(value)
 
 
 def _bytes(c: str) -> Column:
@@ -119,11 +119,14 @@ def device_user_rollup(devices: DataFrame, apps: Sequence[CloudApp] = CLOUD_APPS
     scorecard) the device table is scanned and shuffled once and the exchange
     is reused; partial aggregation collapses a user's devices map-side.
     """
-    backed_app = F.coalesce(F.col("cloudapp_backup_initiated"), F.lit(False)) & F.col("cplatform").isin([a.platform for a in apps])
+    app_platforms = [a.platform for a in apps]
+    backed_app = F.coalesce(F.col("cloudapp_backup_initiated"), F.lit(False)) & F.col("cplatform").isin(app_platforms)
     endpoint = F.col("cplatform").isin(list(ENDPOINT_PLATFORMS))
     workload = F.when(backed_app, _app_of_platform(apps)).when(endpoint, F.lit("endpoint"))
     return (
-        devices.select("shard", "customerid", "user_id", workload.alias("workload"), "device_disabled", "fstotalu", "total_data_usage")
+        # The platform list is a plain IN on a raw column, so the scan skips other devices.
+        devices.filter(F.col("cplatform").isin(app_platforms + list(ENDPOINT_PLATFORMS)))
+        .select("shard", "customerid", "user_id", workload.alias("workload"), "device_disabled", "fstotalu", "total_data_usage")
         .filter(F.col("workload").isNotNull())
         .groupBy("shard", "customerid", "user_id", "workload")
         .agg(
@@ -307,7 +310,7 @@ def resource_usage(resources: DataFrame, licences: DataFrame, as_of: int = DEFAU
             cond = cond & _flag("enabled", 1)
         workload = F.when(cond, F.lit(w.name)) if workload is None else workload.when(cond, F.lit(w.name))
     per_tenant = (
-        resources.filter(F.col("customerid").isNotNull())
+        resources.filter(F.col("customerid").isNotNull() & F.col("kind").isin([w.kind for w in RESOURCE_WORKLOADS]))
         .select("shard", "customerid", workload.alias("workload"), "configured", "fstotalu")
         .filter(F.col("workload").isNotNull())
         .groupBy("shard", "customerid", "workload")
@@ -490,7 +493,8 @@ def tenant_workload_bytes(devices: DataFrame, resources: DataFrame, stats: DataF
         device_workload = F.when(cond, F.lit(name)) if device_workload is None else device_workload.when(cond, F.lit(name))
     is_endpoint = F.col("cplatform").isin(list(ENDPOINT_PLATFORMS))
     device_workload = device_workload.when(is_endpoint, F.lit("endpoint"))
-    dev = devices.select(
+    platforms = [p for _, p in FOOTPRINT_DEVICE_APPS] + list(ENDPOINT_PLATFORMS)
+    dev = devices.filter(F.col("cplatform").isin(platforms) & F.col("customerid").isNotNull()).select(
         "shard",
         "customerid",
         device_workload.alias("workload"),
@@ -500,7 +504,9 @@ def tenant_workload_bytes(devices: DataFrame, resources: DataFrame, stats: DataF
     for name, kind in FOOTPRINT_RESOURCE_KINDS:
         cond = F.col("kind") == F.lit(kind)
         res_workload = F.when(cond, F.lit(name)) if res_workload is None else res_workload.when(cond, F.lit(name))
-    res = resources.select("shard", "customerid", res_workload.alias("workload"), F.col("fstotalu").alias("bytes"))
+    res = resources.filter(F.col("kind").isin([k for _, k in FOOTPRINT_RESOURCE_KINDS]) & F.col("customerid").isNotNull()).select(
+        "shard", "customerid", res_workload.alias("workload"), F.col("fstotalu").alias("bytes")
+    )
     conv = stats.filter(F.col("kind") == F.lit("conversation")).select(
         "shard", "customerid", F.lit("team_conversations").alias("workload"), F.col("fstotalu").alias("bytes")
     )
