@@ -145,3 +145,29 @@ def test_month_bounds_and_period_window(spark):
     days = spark.createDataFrame([(dt.date(2025, 5, 31),), (dt.date(2025, 6, 1),), (dt.date(2025, 6, 30),), (dt.date(2025, 7, 1),)], "d date")
     kept = [x["d"] for x in days.filter(in_period("d", F.lit(dt.date(2025, 6, 1)), F.lit(dt.date(2025, 7, 1)))).collect()]
     assert kept == [dt.date(2025, 6, 1), dt.date(2025, 6, 30)]
+
+
+def test_subject_header_and_dates_on_odd_mail(spark):
+    # Made-up messages: doubled and lower-case Subject headers, junk and two-digit dates, junk epoch text, no parts.
+    def msg(mid, headers, internal="1740787200000", parts=None):
+        return {"id": mid, "thread_id": mid, "internal_date": internal, "label_ids": [], "snippet": "",
+                "payload": {"headers": [{"name": n, "value": v} for n, v in headers], "parts": parts}}
+
+    msgs = table(spark, "mail_message", [
+        msg("a", [("subject", "Cloud Weekly Report on 3 Mar 2025"), ("Subject", "Fwd: Cloud Weekly Report on 03 Mar 2025"),
+                  ("Subject", "Cloud Weekly Report on 10 Mar 2025")]),
+        msg("b", [("Subject", "Cloud Weekly Report on 31 Feb 2025")]),
+        msg("c", [("Subject", "Cloud Weekly Report on 3 Mar 2025")], internal="not-a-time"),
+        msg("d", [("From", "x")]),
+        msg("e", [("Subject", "GovCloud Weekly Report on 2 Mar 2025")], parts=[]),
+    ])
+    got = {r["message_id"]: r for r in mail.report_candidates(msgs).collect()}
+    assert got["a"]["subject"] == "Fwd: Cloud Weekly Report on 03 Mar 2025"
+    assert got["a"]["subject_date"] == dt.date(2025, 3, 3)
+    assert got["b"]["subject_date"] is None
+    assert "c" not in got and "d" not in got
+    assert got["e"]["deployment"] == "gov" and got["e"]["anchor"] == dt.date(2025, 3, 1)
+    assert mail.mail_attachments(msgs, table(spark, "attachment_blob", [])).count() == 0
+    nearest = {r["deployment"]: r["message_id"] for r in mail.nearest_report(msgs).collect()}
+    assert nearest == {"us0": "a", "gov": "e"}
+    assert mail.land_reports(msgs, table(spark, "attachment_blob", [])).count() == 0
