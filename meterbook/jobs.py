@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.config import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, GOV_DEPLOYMENTS, PUBLIC_DEPLOYMENTS, SHARDS
-from meterbook.functions.columns import report_scope
 from meterbook.operators import billing, history, licensing, mail, usage
 from meterbook.operators import workloads as wl
 from meterbook.plans import ledgers, scorecard

@@ -32,7 +32,7 @@ from meterbook.config import (
 from meterbook.functions.columns import SUM_TYPE, lit_date, period_label, sum_or_zero
 from meterbook.operators import billing
 from meterbook.operators.history import carried_values, current_cells
-from meterbook.operators.usage import SUMMARY_MEASURES, months, period_usage
+from meterbook.operators.usage import months, period_usage
 
 USAGE_VALUES = ("licensed_users", "active_users", "storage_used_gb", "s3_usage_gb")
 
@@ -308,14 +308,3 @@ def align_period_metrics(
         )],
     )
 
-
-__all__ = [
-    "SUMMARY_MEASURES",
-    "account_cost_matrix",
-    "align_period_metrics",
-    "gov_cost_matrix",
-    "gov_ledger",
-    "matrix_wide",
-    "period_billing_figures",
-    "public_ledger",
-]
