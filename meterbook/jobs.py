@@ -390,9 +390,12 @@ def monthly_cogs_close(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_da
 
     t = _t(spark, data_dir)
     landed = land_usage_reports(spark, data_dir)
-    cells = close(t.mail_message, t.attachment_blob, t.billing_line_item, t.report_history, period, run_date, landed)
     path = output_dir(spark, data_dir, "report_history")
-    write_partitions(cells.repartition("report"), path, ["report", "period"])
+    # De-duplicate billing once; every report region reads the month's current lines from the staged copy.
+    month_lines = billing.current_lines(t.billing_line_item).filter(F.col("period") == F.lit(period))
+    with staged(spark, month_lines, path) as lines:
+        cells = close(t.mail_message, t.attachment_blob, t.billing_line_item, t.report_history, period, run_date, landed, lines)
+        write_partitions(cells.repartition("report"), path, ["report", "period"])
     reports = ["public_ledger", "gov_ledger", "gov_cost_matrix", "account_cost_matrix"]
     return (
         read_partitioned(spark, path, "entity string, metric string, value decimal(28,6), report string, period date")

@@ -90,13 +90,18 @@ def monthly_cogs_close(
     period: dt.date = DEFAULT_PERIOD,
     run_date: dt.date = DEFAULT_RUN_DATE,
     landed: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """The new period's cells of the public ledger, government ledger and both cost matrices."""
+    """The new period's cells of the public ledger, government ledger and both cost matrices.
+
+    ``lines`` may hold the current billing lines (at least those of ``period``),
+    de-duplicated once and shared by every report region.
+    """
     landed = landed if landed is not None else mail.land_reports(messages, blobs)
     usage = usage_from_landed(landed).filter(F.col("period") == lit_date(period))
     public_usage = usage.filter(F.col("scope") == F.lit("public")).drop("scope", "reports")
     gov_usage = usage.filter(F.col("scope") == F.lit("gov")).drop("scope", "reports")
-    lines = billing.current_lines(items)
+    lines = lines if lines is not None else billing.current_lines(items)
     public = ledgers.public_ledger(None, items, history, period, lines, public_usage)
     gov = ledgers.gov_ledger(None, items, history, period, run_date, lines, gov_usage)
     gov_matrix = ledgers.gov_cost_matrix(None, items, history, period, lines, gov_usage).filter(

@@ -78,3 +78,17 @@ def test_money_and_period_labels(spark):
         money_label("c").alias("m"), period_label("d", "month").alias("a"), period_label("d", "day").alias("b"),
         period_label("d", "name").alias("n")).collect()[0]
     assert (r["m"], r["a"], r["b"], r["n"]) == ("$1234.50", "02/2025", "02/01/2025", "February-2025")
+
+
+def test_close_billing_cells_equal_the_standalone_reports(spark, sf001):
+    period = dt.date(2025, 6, 1)
+    cells = {(r["report"], r["entity"], r["metric"]): r["value"] for r in jobs.monthly_cogs_close(spark, sf001).collect()}
+    public = jobs.public_ledger(spark, sf001).collect()[0]
+    for m in ("standard_storage_usage", "archive_storage_usage", "total_cost", "s3_cost", "dynamodb_cost", "ec2_cost",
+              "allocated_support_cost", "allocated_ops_cost"):
+        assert cells[("public_ledger", None, m)] == public[m], m
+    gov = jobs.gov_ledger(spark, sf001).collect()[0]
+    for m in ("total_cost", "s3_cost", "dynamodb_cost", "ec2_cost", "allocated_support_cost"):
+        assert cells[("gov_ledger", None, m)] == gov[m], m
+    for r in jobs.account_cost_matrix(spark, sf001).filter(F.col("period") == period).collect():
+        assert cells[("account_cost_matrix", r["linked_account"], r["metric"])] == r["value"]
