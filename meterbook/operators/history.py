@@ -92,19 +92,21 @@ def latest_period(history: DataFrame) -> DataFrame:
 
 
 def overlay(template: DataFrame, computed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Computed cells over a template: a computed value wins, other template cells carry over."""
-    t = template.select(*keys, F.col("value").alias("template_value"))
-    c = computed.select(*keys, F.col("value").alias("computed_value"))
+    """Computed cells over a template: a computed cell wins (even when null), other template cells carry over.
+
+    Both inputs hold ``keys`` and ``value``; the result holds one row per key
+    present in either.  Keys are matched null-safely.
+    """
+    t = template.select(*keys, F.col("value").alias("_template"))
+    c = computed.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("value").alias("_computed"), F.lit(True).alias("_has"))
     cond = None
     for k in keys:
-        part = t[k].eqNullSafe(c[k])
+        part = t[k].eqNullSafe(c[f"_c_{k}"])
         cond = part if cond is None else cond & part
     joined = t.join(c, cond, "full_outer")
     return joined.select(
-        *[F.coalesce(c[k], t[k]).alias(k) for k in keys],
-        F.when(F.col("computed_value").isNotNull() | c[keys[0]].isNotNull(), F.col("computed_value"))
-        .otherwise(F.col("template_value"))
-        .alias("value"),
+        *[F.coalesce(F.col(f"_c_{k}"), F.col(k)).alias(k) for k in keys],
+        F.when(F.col("_has"), F.col("_computed")).otherwise(F.col("_template")).alias("value"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterbook.config import ALL, DEFAULT_AS_OF, DEFAULT_PERIOD, SCORECARD_METRICS, SHARDS, WORKLOADS
 from meterbook.functions.columns import lit_date
 from meterbook.operators import workloads as wl
-from meterbook.operators.history import current_cells
+from meterbook.operators.history import current_cells, overlay
 
 SCORECARD_COLUMNS = (
     "period",
@@ -135,17 +135,14 @@ def scorecard_snapshot(history: DataFrame, scorecard: DataFrame, period: dt.date
     """
     earlier = history.filter((F.col("report") == F.lit(report)) & (F.col("period") < lit_date(period)))
     last = earlier.agg(F.max("period").alias("template_period"))
-    template = current_cells(earlier.join(last, earlier["period"] == last["template_period"], "left_semi")).select(
-        "entity", "metric", F.col("value").alias("template_value")
-    )
-    computed = scorecard_cells(scorecard).select("entity", "metric", F.col("value").alias("computed_value"), F.lit(True).alias("computed"))
-    joined = template.join(computed, ["entity", "metric"], "full_outer")
-    return joined.select(
+    template = current_cells(earlier.join(last, earlier["period"] == last["template_period"], "left_semi"))
+    merged = overlay(template.select("entity", "metric", "value"), scorecard_cells(scorecard), ["entity", "metric"])
+    return merged.select(
         F.lit(report).alias("report"),
         lit_date(period).alias("period"),
         "entity",
         "metric",
-        F.when(F.col("computed").isNotNull(), F.col("computed_value")).otherwise(F.col("template_value")).cast("decimal(28,6)").alias("value"),
+        F.col("value").cast("decimal(28,6)").alias("value"),
     )
 
 

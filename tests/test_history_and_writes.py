@@ -92,3 +92,23 @@ def test_close_billing_cells_equal_the_standalone_reports(spark, sf001):
         assert cells[("gov_ledger", None, m)] == gov[m], m
     for r in jobs.account_cost_matrix(spark, sf001).filter(F.col("period") == period).collect():
         assert cells[("account_cost_matrix", r["linked_account"], r["metric"])] == r["value"]
+
+
+def test_overlay_keeps_template_cells_and_lets_computed_cells_win(spark):
+    template = spark.createDataFrame([("a", "x", Decimal(1)), ("a", "unit_cost", Decimal(9)), (None, "y", None)], "entity string, metric string, value decimal(28,6)")
+    computed = spark.createDataFrame([("a", "x", Decimal(5)), ("b", "x", None)], "entity string, metric string, value decimal(28,6)")
+    got = {(r["entity"], r["metric"]): r["value"] for r in history.overlay(template, computed, ["entity", "metric"]).collect()}
+    assert got == {("a", "x"): Decimal(5), ("a", "unit_cost"): Decimal(9), (None, "y"): None, ("b", "x"): None}
+
+
+def test_a_missing_shard_source_fails_the_read(spark, sf0001, tmp_path):
+    import pytest as _pytest
+
+    from meterbook.sources.tables import read_sharded
+
+    with _pytest.raises(ValueError):
+        read_sharded(spark, "device", {"us0": sf0001})
+    with _pytest.raises(Exception):
+        read_sharded(spark, "device", {"us0": sf0001, "ap1": str(tmp_path / "missing")}).count()
+    both = read_sharded(spark, "device", {"us0": sf0001, "ap1": sf0001})
+    assert {r["shard"] for r in both.select("shard").distinct().collect()} == {"us0", "ap1"}
