@@ -19,21 +19,31 @@ def lit_date(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
+# An ASCII decimal number in plain or scientific notation, with surrounding white space.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _parsed(c: Column) -> Column:
+    # The pattern keeps out what a decimal cast would also accept but is not a
+    # plain number here (non-ASCII digits); the cast rounds half up to 6 places
+    # and yields null when the value does not fit.
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(MEASURE_TYPE))
+
+
 def number_or_zero(c: Column | str) -> Column:
     """Report text as a decimal; blanks, junk, ``NaN``, ``inf`` and ``1,200`` become 0.
 
     Surrounding white space is ignored and plain or scientific notation is
-    accepted.  A decimal cast rejects the special float words that a double
-    cast would accept.
+    accepted.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.try_cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
+    return F.coalesce(_parsed(c), F.lit(0).cast(MEASURE_TYPE))
 
 
 def is_number_text(c: Column | str) -> Column:
     """True when the text parses as a number under ``number_or_zero``."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(MEASURE_TYPE).isNotNull()
+    return F.coalesce(_parsed(c).isNotNull(), F.lit(False))
 
 
 def gib(byte_sum: Column) -> Column:
