@@ -1,4 +1,7 @@
-"""Small hand-built tables for edge-case tests: give only the columns a test cares about."""
+"""Small hand-built tables for edge-case tests: give only the columns a test cares about.
+
+Every row built with these helpers is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from tables import table
 D = dt.date(2025, 3, 10)
 
 
+# Billing lines below are made up for the tests.
 def line(i, service, cost, record_type="Usage", account="731046285519", region="us-east-1", loaded=dt.datetime(2025, 3, 12), **kw):
     return {"line_item_id": f"li-{i}", "usage_date": kw.pop("usage_date", D), "linked_account": account, "region": region,
             "service": service, "usage_type": kw.pop("usage_type", "x"), "operation": kw.pop("operation", "op"),

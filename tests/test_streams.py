@@ -10,6 +10,7 @@ from meterbook.streaming import billing_stream, mailbox_stream
 from tables import table
 
 
+# Billing lines and mails below are made up for the tests.
 def _line(i, cost, usage_date, loaded, service="Amazon DynamoDB", record_type="Usage"):
     return {"line_item_id": f"li-{i}", "usage_date": usage_date, "linked_account": "a1", "region": "us-east-1",
             "service": service, "usage_type": "t", "operation": "op", "record_type": record_type,
