@@ -26,6 +26,8 @@ from meterbook.functions.columns import (
     sum_or_zero,
     time_to_epoch_seconds,
     total_bytes,
+    utc_date,
+    utc_midnight,
 )
 
 __all__ = [
@@ -50,4 +52,6 @@ __all__ = [
     "sum_or_zero",
     "time_to_epoch_seconds",
     "total_bytes",
+    "utc_date",
+    "utc_midnight",
 ]

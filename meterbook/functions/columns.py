@@ -175,3 +175,15 @@ def in_period(c: Column | str, start: Column, end: Column) -> Column:
     """``start <= c < end``: a half-open billing window such as [first of last month, first of this month)."""
     c = F.col(c) if isinstance(c, str) else c
     return (c >= start) & (c < end)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_midnight(d: Column | str) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session time zone."""
+    d = F.col(d) if isinstance(d, str) else d
+    return F.timestamp_seconds(F.unix_date(d).cast("bigint") * F.lit(86400))

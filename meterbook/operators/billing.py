@@ -24,7 +24,7 @@ from meterbook.config import (
     BillingScope,
     CostBreakdown,
 )
-from meterbook.functions.columns import SUM_TYPE, month_start, sum_or_zero
+from meterbook.functions.columns import SUM_TYPE, month_start, sum_or_zero, utc_midnight
 
 BILLING_COLUMNS = (
     "line_item_id",
@@ -259,7 +259,7 @@ def restatement_audit(items: DataFrame) -> DataFrame:
         F.max("bill_loaded_at").alias("loaded_at"),
     )
     period = month_start("usage_date")
-    late_from = F.to_timestamp(F.date_add(F.add_months(period, 1), 7))
+    late_from = utc_midnight(F.date_add(F.add_months(period, 1), 7))
     return (
         per_line.withColumn("period", period)
         .groupBy("period")
@@ -305,7 +305,7 @@ def late_cost(items: DataFrame, exclude_record_types: Sequence[str] = ("Credit",
     on day ``close_day`` of the month after its usage month.
     """
     lines = current_lines(items, ["usage_date", "linked_account", "record_type", "net_amortized_cost", "bill_loaded_at"])
-    closed = F.to_timestamp(F.date_add(F.add_months(F.col("period"), 1), close_day - 1))
+    closed = utc_midnight(F.date_add(F.add_months(F.col("period"), 1), close_day - 1))
     late = F.col("bill_loaded_at") >= closed
     cost = F.coalesce(F.col("net_amortized_cost"), F.lit(0))
     return (

@@ -20,6 +20,8 @@ from meterbook.functions.columns import (
     header_value,
     report_file_name,
     subject_date,
+    utc_date,
+    utc_midnight,
 )
 
 _DAY = 86400
@@ -27,15 +29,12 @@ _DAY = 86400
 
 def _anchors_near(received: Column, days: int) -> Column:
     """Month starts A with ``received`` in [A - days, A + days): at most two candidates."""
-    d = F.to_date(received)
-    this_month = F.trunc(d, "month")
+    this_month = F.trunc(utc_date(received), "month")
     candidates = F.array(this_month, F.add_months(this_month, 1))
 
     def near(a: Column) -> Column:
-        start = F.to_timestamp(a)
-        return (F.unix_seconds(received) >= F.unix_seconds(start) - days * _DAY) & (
-            F.unix_seconds(received) < F.unix_seconds(start) + days * _DAY
-        )
+        start = F.unix_seconds(utc_midnight(a))
+        return (F.unix_seconds(received) >= start - days * _DAY) & (F.unix_seconds(received) < start + days * _DAY)
 
     return F.filter(candidates, near)
 
@@ -139,7 +138,7 @@ def land_reports(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL_
     chosen = nearest_report(messages, rules)
     parts = attachment_parts(messages.join(chosen.select(F.col("message_id").alias("id")), "id", "left_semi"))
     resolved = resolve_attachments(last_named_part(parts), blobs)
-    report_date = F.to_date("received_at")
+    report_date = utc_date("received_at")
     return chosen.join(resolved, "message_id").select(
         "deployment",
         "anchor",

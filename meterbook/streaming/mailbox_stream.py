@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.config import MAIL_RULES, MailRules
-from meterbook.functions.columns import report_file_name
+from meterbook.functions.columns import report_file_name, utc_date
 from meterbook.operators import mail
 from meterbook.sources.sinks import path_exists, read_partitioned, rewrite_partitions
 from meterbook.sources.tables import MAIL_SCHEMA
@@ -35,7 +35,7 @@ def batch_choices(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL
     chosen = ranked.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1).drop("_rank")
     parts = mail.attachment_parts(messages.join(chosen.select(F.col("message_id").alias("id")), "id", "left_semi"))
     resolved = mail.resolve_attachments(mail.last_named_part(parts), blobs).select("message_id", "content", F.lit(True).alias("has_part"))
-    report_date = F.to_date("received_at")
+    report_date = utc_date("received_at")
     return chosen.join(resolved, "message_id", "left").select(
         "message_id",
         "subject_date",
