@@ -18,7 +18,7 @@ from meterbook.config import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, GO
 from meterbook.operators import billing, history, licensing, mail, usage
 from meterbook.operators import workloads as wl
 from meterbook.plans import ledgers, scorecard
-from meterbook.sources.sinks import read_partitioned, staged, work_root, write_partitions
+from meterbook.sources.sinks import materialize, read_partitioned, staged, work_root, write_partitions
 from meterbook.sources.tables import Tables
 
 
@@ -181,8 +181,10 @@ def monthly_workload_scorecard(spark, data_dir, as_of: int = DEFAULT_AS_OF, peri
 
 
 def workload_scorecard_by_shard(spark, data_dir, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """The scorecard's per-shard partials; the device rollup is checkpointed once and shared."""
     t = _sharded(spark, data_dir)
-    return scorecard.workload_scorecard_by_shard(*_scorecard_tables(t), as_of=as_of, period=period)
+    rollup = materialize(wl.device_user_rollup(t.device))
+    return scorecard.workload_scorecard_by_shard(*_scorecard_tables(t), as_of=as_of, period=period, device_rollup=rollup)
 
 
 def scorecard_snapshot(spark, data_dir, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:

@@ -100,3 +100,17 @@ class staged:
     def __exit__(self, *exc) -> None:
         p, fs = _fs(self.spark, self.path)
         fs.delete(p, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the input is read
+    once; later readers use the checkpoint files, which survive executor loss.
+    """
+    work_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
