@@ -23,8 +23,20 @@ CURRENT_COLUMNS = (*BILLING_COLUMNS, "period")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current billing table, with its declared schema."""
-    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
+    """The current billing table, with its declared schema (month placeholders left out)."""
+    return spark.read.schema(CURRENT_SCHEMA).parquet(path).filter(F.col("line_item_id").isNotNull()).select(*CURRENT_COLUMNS)
+
+
+def with_month_placeholders(spark: SparkSession, rows: DataFrame, periods: list) -> DataFrame:
+    """Add one placeholder row (null line id) per rewritten month.
+
+    Every rewritten month then has at least one row, so its partition is
+    replaced even when a restatement moved its last line to another month;
+    readers skip the placeholders.
+    """
+    marks = spark.createDataFrame([(p,) for p in periods], "period date")
+    blanks = marks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "period"], "period")
+    return rows.unionByName(blanks.select(*rows.columns))
 
 
 def touched_periods(spark: SparkSession, delivery: DataFrame, path: str) -> list:
@@ -52,5 +64,5 @@ def upsert(spark: SparkSession, delivery: DataFrame, path: str) -> list:
         stored = read_current(spark, path).filter(F.col("period").isin(periods)).select(*BILLING_COLUMNS)
         incoming = stored.unionByName(delivery)
     merged = current_lines(incoming).filter(F.col("period").isin(periods)).select(*CURRENT_COLUMNS)
-    rewrite_partitions(spark, merged, path, ["period"])
+    rewrite_partitions(spark, with_month_placeholders(spark, merged, periods), path, ["period"])
     return periods

@@ -68,9 +68,11 @@ def apply_changes(spark: SparkSession, changed: DataFrame, current_path: str, mo
                 .join(changed.select("line_item_id"), "line_item_id", "left_anti")
             )
             merged = kept.unionByName(latest)
-        rewrite_partitions(spark, merged.select(*billing_table.CURRENT_COLUMNS), current_path, ["period"])
+        merged = billing_table.with_month_placeholders(spark, merged.select(*billing_table.CURRENT_COLUMNS), periods)
+        rewrite_partitions(spark, merged, current_path, ["period"])
         current = billing_table.read_current(spark, current_path).filter(F.col("period").isin(periods))
-        write_partitions(monthly_cost(current), monthly_path, ["period"])
+        # A placeholder row (no lines) per month replaces months left with no cost rows.
+        write_partitions(billing_table.with_month_placeholders(spark, monthly_cost(current), periods), monthly_path, ["period"])
     finally:
         changed.unpersist()
 
@@ -96,7 +98,11 @@ def start(
 
 
 def read_monthly(spark: SparkSession, monthly_path: str) -> DataFrame:
-    return read_partitioned(spark, monthly_path, MONTHLY_SCHEMA).select("period", "linked_account", "service", "cost", "lines")
+    return (
+        read_partitioned(spark, monthly_path, MONTHLY_SCHEMA)
+        .filter(F.col("lines").isNotNull())
+        .select("period", "linked_account", "service", "cost", "lines")
+    )
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:

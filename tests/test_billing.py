@@ -97,3 +97,12 @@ def test_current_lines_prune_columns_and_keep_partial_dedup_before_shuffle(spark
     for unused in ("tags", "usage_type_group", "usage_quantity", "operation"):
         assert unused not in read_schema
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_upsert_empties_a_month_whose_only_line_moved(spark, tmp_path):
+    path = str(tmp_path / "t")
+    billing_table.upsert(spark, table(spark, "billing_line_item", [line(1, "Amazon DynamoDB", "4")]), path)
+    moved = [line(1, "Amazon DynamoDB", "9", usage_date=dt.date(2025, 4, 1), loaded=dt.datetime(2025, 5, 1))]
+    billing_table.upsert(spark, table(spark, "billing_line_item", moved), path)
+    got = [(r["line_item_id"], r["period"]) for r in billing_table.read_current(spark, path).collect()]
+    assert got == [("li-1", dt.date(2025, 4, 1))]

@@ -59,3 +59,13 @@ def test_mailbox_stream_replaces_a_landing_with_a_nearer_later_mail(spark, tmp_p
     landed = mailbox_stream.read_landed(spark, state).collect()
     assert [(r["message_id"], r["file_name"], r["content"]) for r in landed] == [
         ("m2", "us0_Complete_Report_2025-06-02.csv", b"a\n2\n")]
+
+
+def test_billing_stream_clears_a_month_whose_only_line_moved(spark, tmp_path):
+    src, cur, monthly, ck = (str(tmp_path / n) for n in ("src", "current", "monthly", "ck"))
+    table(spark, "billing_line_item", [_line(1, "10", dt.date(2025, 3, 5), dt.datetime(2025, 3, 7))]).coalesce(1).write.parquet(f"{src}/d1")
+    billing_stream.start(spark, f"{src}/d*", cur, monthly, ck).awaitTermination()
+    table(spark, "billing_line_item", [_line(1, "11", dt.date(2025, 4, 5), dt.datetime(2025, 5, 7))]).coalesce(1).write.parquet(f"{src}/d2")
+    billing_stream.start(spark, f"{src}/d*", cur, monthly, ck).awaitTermination()
+    got = [(r["period"], r["cost"], r["lines"]) for r in billing_stream.read_monthly(spark, monthly).collect()]
+    assert got == [(dt.date(2025, 4, 1), Decimal(11), 1)]
