@@ -29,6 +29,7 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
+    """The tables of one data folder, each read as one dataset."""
     return Tables(spark, data_dir)
 
 
@@ -41,54 +42,65 @@ def _sharded(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def licensed_tenants(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Every valid licence row of an existing tenant, once per suite it is valid for."""
     t = _t(spark, data_dir)
     return licensing.licensed_tenants(t.tenant, t.tenant_license, as_of)
 
 
 def entitled_customers(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Customer ids per shard and suite holding an unexpired licence of any type."""
     return licensing.entitled_customers(_t(spark, data_dir).tenant_license, as_of)
 
 
 def multi_licence_tenants(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Tenants holding two or more valid licence rows for a suite (they multiply joined metrics)."""
     t = _t(spark, data_dir)
     return licensing.multi_licence_tenants(t.tenant, t.tenant_license, as_of)
 
 
 def suite_tenants_and_seats(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per suite and shard: seated commercial licence rows of existing tenants and their seats."""
     t = _t(spark, data_dir)
     return wl.suite_tenants_and_seats(t.tenant, t.tenant_license, as_of)
 
 
 def suite_active_users(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per suite and shard: consuming licence-consumption rows of commercially licensed tenants."""
     t = _t(spark, data_dir)
     return wl.suite_active_users(t.tenant, t.tenant_license, t.app_consumption, as_of)
 
 
 def endpoint_tenants_and_seats(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per shard: live endpoint licence rows and their seats."""
     return wl.endpoint_tenants_and_seats(_t(spark, data_dir).tenant_license, as_of)
 
 
 def endpoint_active_users(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per shard: distinct enabled users owning an endpoint device under a live endpoint licence."""
     t = _t(spark, data_dir)
     return wl.endpoint_active_users(t.app_user, t.tenant_license, t.device, as_of)
 
 
 def endpoint_device_owners(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per shard: distinct users, enabled or not, owning an endpoint device under a live licence."""
     t = _t(spark, data_dir)
     return wl.endpoint_device_owners(t.app_user, t.tenant_license, t.device, as_of)
 
 
 def endpoint_storage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per shard: GiB of enabled users' endpoint devices, once per live licence row of the device's tenant."""
     t = _t(spark, data_dir)
     return wl.endpoint_storage(t.app_user, t.tenant_license, t.device, as_of)
 
 
 def tenant_endpoint_usage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant: endpoint users, device owners and endpoint GiB."""
     t = _t(spark, data_dir)
     return wl.tenant_endpoint_usage(t.app_user, t.tenant_license, t.device, as_of)
 
 
 def approx_endpoint_users(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant: approximate distinct enabled endpoint users (fixed-size sketch per tenant)."""
     t = _t(spark, data_dir)
     return wl.approx_endpoint_users(t.app_user, t.tenant_license, t.device, as_of)
 
@@ -97,66 +109,80 @@ def approx_endpoint_users(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFr
 
 
 def cloud_app_usage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per cloud app and shard: enabled backed-up accounts of commercially licensed tenants and their GiB."""
     t = _t(spark, data_dir)
     return wl.cloud_app_usage(t.tenant, t.tenant_license, t.app_user, t.device, as_of)
 
 
 def tenant_cloud_app_usage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and cloud app: the accounts and GiB behind the cloud app totals."""
     t = _t(spark, data_dir)
     return wl.tenant_cloud_app_usage(t.tenant, t.tenant_license, t.app_user, t.device, as_of)
 
 
 def resource_usage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per resource workload and shard: configured entitled sites, folders and drives, and their GiB."""
     t = _t(spark, data_dir)
     return wl.resource_usage(t.cloud_resource, t.tenant_license, as_of)
 
 
 def teams_usage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per shard: configured (team, stat row) pairs of entitled enabled teams and their GiB."""
     t = _t(spark, data_dir)
     return wl.teams_usage(t.cloud_resource, t.resource_stat, t.tenant_license, as_of)
 
 
 def teams_usage_per_team(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Teams usage counting each joined team once."""
     t = _t(spark, data_dir)
     return wl.teams_usage_per_team(t.cloud_resource, t.resource_stat, t.tenant_license, as_of)
 
 
 def group_count(spark, data_dir) -> DataFrame:
+    """Per shard: configured Microsoft 365 groups."""
     return wl.group_count(_t(spark, data_dir).cloud_resource)
 
 
 def group_storage(spark, data_dir) -> DataFrame:
+    """Per shard: GiB of group metadata, planner and gmb statistics."""
     return wl.group_storage(_t(spark, data_dir).resource_stat)
 
 
 def enabled_device_totals(spark, data_dir) -> DataFrame:
+    """Per shard: all enabled devices and their GiB, with no licence or platform test."""
     return wl.enabled_device_totals(_t(spark, data_dir).device)
 
 
 def resource_totals(spark, data_dir) -> DataFrame:
+    """Per resource kind and shard: configured count and GiB of all rows, unfiltered."""
     return wl.resource_totals(_t(spark, data_dir).cloud_resource)
 
 
 def unjoined_totals(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per shard: figures of joins without predicates, as products of per-shard aggregates."""
     t = _t(spark, data_dir)
     return wl.unjoined_totals(t.tenant, t.tenant_license, t.app_user, t.app_consumption, t.device, as_of)
 
 
 def platform_device_summary(spark, data_dir) -> DataFrame:
+    """Per shard and platform: devices, enabled, backed-up and GiB in one pass."""
     return wl.platform_device_summary(_t(spark, data_dir).device)
 
 
 def tenant_workload_footprint(spark, data_dir) -> DataFrame:
+    """Per tenant and workload: objects and backed-up GiB."""
     t = _t(spark, data_dir)
     return wl.tenant_workload_footprint(t.device, t.cloud_resource, t.resource_stat)
 
 
 def top_tenants_by_storage(spark, data_dir, top: int = 100) -> DataFrame:
+    """The largest tenants of each shard by backed-up storage."""
     t = _t(spark, data_dir)
     return wl.top_tenants_by_storage(t.device, t.cloud_resource, t.resource_stat, top)
 
 
 def _scorecard_tables(t: Tables):
+    """The seven sharded tables in the order the scorecard takes them."""
     return (t.tenant, t.tenant_license, t.app_user, t.app_consumption, t.device, t.cloud_resource, t.resource_stat)
 
 
@@ -203,6 +229,7 @@ def scorecard_snapshot(spark, data_dir, as_of: int = DEFAULT_AS_OF, period: dt.d
 
 
 def rewrite_scorecard(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The simpler scorecard variant: unfiltered totals and unjoined products in their sheet cells."""
     t = _t(spark, data_dir)
     return scorecard.rewrite_scorecard(t.tenant, t.tenant_license, t.app_user, t.app_consumption, t.device, t.cloud_resource, as_of)
 
@@ -211,38 +238,47 @@ def rewrite_scorecard(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
 
 
 def standard_storage_usage(spark, data_dir) -> DataFrame:
+    """Monthly standard and infrequent-access S3 usage of the storage accounts by service tag."""
     return billing.standard_storage_usage(_t(spark, data_dir).billing_line_item)
 
 
 def archive_storage_usage(spark, data_dir) -> DataFrame:
+    """Monthly Glacier Instant Retrieval usage of the storage accounts by service tag."""
     return billing.archive_storage_usage(_t(spark, data_dir).billing_line_item)
 
 
 def archive_storage_last_group(spark, data_dir) -> DataFrame:
+    """Per month, the archive usage group with the greatest tag value, with count and sum."""
     return billing.last_group(billing.archive_storage_usage(_t(spark, data_dir).billing_line_item))
 
 
 def public_cost(spark, data_dir) -> DataFrame:
+    """Monthly public deployment cost: total without enterprise support, plus S3, DynamoDB and EC2."""
     return billing.public_cost(_t(spark, data_dir).billing_line_item)
 
 
 def gov_cost(spark, data_dir) -> DataFrame:
+    """Monthly government deployment cost: total with support, plus S3, DynamoDB, EC2 and RDS."""
     return billing.gov_cost(_t(spark, data_dir).billing_line_item)
 
 
 def account_cost(spark, data_dir) -> DataFrame:
+    """Monthly cost per reported account in any region: total plus DynamoDB, EC2, RDS and S3."""
     return billing.account_cost(_t(spark, data_dir).billing_line_item)
 
 
 def monthly_service_cost(spark, data_dir) -> DataFrame:
+    """Monthly cost, usage and lines per account, region and service over current lines."""
     return billing.monthly_service_cost(_t(spark, data_dir).billing_line_item)
 
 
 def monthly_tag_cost(spark, data_dir) -> DataFrame:
+    """Monthly cost, usage and lines per account and service tag value."""
     return billing.monthly_tag_cost(_t(spark, data_dir).billing_line_item)
 
 
 def billing_restatement_audit(spark, data_dir) -> DataFrame:
+    """Per usage month: restated, re-delivered and late lines and the cost restatements moved."""
     return billing.restatement_audit(_t(spark, data_dir).billing_line_item)
 
 
@@ -250,26 +286,32 @@ def billing_restatement_audit(spark, data_dir) -> DataFrame:
 
 
 def usage_report_ingest(spark, data_dir) -> DataFrame:
+    """Typed usage-report rows: scope flags, report date and decimal measures."""
     return usage.ingest(_t(spark, data_dir).usage_report_row)
 
 
 def report_summary(spark, data_dir) -> DataFrame:
+    """Per report file: live Eval and Paid counts and the Paid measure sums."""
     return usage.report_summary(_t(spark, data_dir).usage_report_row)
 
 
 def usage_totals_public(spark, data_dir) -> DataFrame:
+    """Per report date: summaries of the public deployment's files added."""
     return usage.usage_totals(usage.report_summary(_t(spark, data_dir).usage_report_row), PUBLIC_DEPLOYMENTS)
 
 
 def usage_totals_gov(spark, data_dir) -> DataFrame:
+    """Per report date: summaries of the government deployment's files added."""
     return usage.usage_totals(usage.report_summary(_t(spark, data_dir).usage_report_row), GOV_DEPLOYMENTS)
 
 
 def usage_report_validation(spark, data_dir) -> DataFrame:
+    """Per report file and measure: numeric, blank and junk values."""
     return usage.validation(_t(spark, data_dir).usage_report_row)
 
 
 def period_usage_files(spark, data_dir) -> DataFrame:
+    """Per deployment and month: the report files dated nearest the next month's start."""
     return usage.period_usage_files(_t(spark, data_dir).usage_report_row)
 
 
@@ -277,14 +319,17 @@ def period_usage_files(spark, data_dir) -> DataFrame:
 
 
 def report_history_current(spark, data_dir) -> DataFrame:
+    """The latest correction of every published report cell."""
     return history.current_cells(_t(spark, data_dir).report_history)
 
 
 def carry_forward(spark, data_dir, end: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Every report series for every month, gaps filled from the latest earlier value."""
     return history.carry_forward(_t(spark, data_dir).report_history, end)
 
 
 def latest_period(spark, data_dir) -> DataFrame:
+    """Per report: the last filled period, its completeness and the next period."""
     return history.latest_period(_t(spark, data_dir).report_history)
 
 
@@ -306,23 +351,27 @@ GOV_LEDGER_SCHEMA = (
 
 
 def _publish(spark, df: DataFrame, path: str, partition_by: list[str], schema: str, columns: list[str], where) -> DataFrame:
+    """Write ``df`` as partitions a rerun replaces and return the written rows, read back."""
     write_partitions(df.coalesce(1), path, partition_by)
     return read_partitioned(spark, path, schema).filter(where).select(*columns)
 
 
 def public_ledger(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Publish the month's public ledger row (usage, S3 usage, public costs, carried figures) as its period partition."""
     t = _t(spark, data_dir)
     row = ledgers.public_ledger(t.usage_report_row, t.billing_line_item, t.report_history, period)
     return _publish(spark, row, output_dir(spark, data_dir, "public_ledger"), ["period"], PUBLIC_LEDGER_SCHEMA, row.columns, F.col("period") == F.lit(period))
 
 
 def gov_ledger(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Publish the month's government ledger row (gov usage, costs without RDS, carried support share)."""
     t = _t(spark, data_dir)
     row = ledgers.gov_ledger(t.usage_report_row, t.billing_line_item, t.report_history, period, run_date)
     return _publish(spark, row, output_dir(spark, data_dir, "gov_ledger"), ["period"], GOV_LEDGER_SCHEMA, row.columns, F.col("period") == F.lit(period))
 
 
 def gov_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Extend the government cost matrix by the month's column and publish it per period."""
     t = _t(spark, data_dir)
     long = ledgers.gov_cost_matrix(t.usage_report_row, t.billing_line_item, t.report_history, period)
     path = output_dir(spark, data_dir, "gov_cost_matrix")
@@ -333,6 +382,7 @@ def gov_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFr
 
 
 def account_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Extend the per-account cost matrix by the month's block and publish it per period."""
     t = _t(spark, data_dir)
     long = ledgers.account_cost_matrix(t.billing_line_item, t.report_history, period)
     path = output_dir(spark, data_dir, "account_cost_matrix")
@@ -343,6 +393,7 @@ def account_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> Da
 
 
 def align_period_metrics(spark, data_dir) -> DataFrame:
+    """Per month: usage totals beside storage usage and total costs."""
     t = _t(spark, data_dir)
     return ledgers.align_period_metrics(t.usage_report_row, t.billing_line_item)
 
@@ -351,14 +402,17 @@ def align_period_metrics(spark, data_dir) -> DataFrame:
 
 
 def mail_report_candidates(spark, data_dir) -> DataFrame:
+    """Report mails near each month start, with deployment and subject date."""
     return mail.report_candidates(_t(spark, data_dir).mail_message)
 
 
 def nearest_report(spark, data_dir) -> DataFrame:
+    """Per deployment and month start: the report mail whose subject date is nearest."""
     return mail.nearest_report(_t(spark, data_dir).mail_message)
 
 
 def mail_attachments(spark, data_dir) -> DataFrame:
+    """Every named attachment of the mailbox with its decoded content."""
     t = _t(spark, data_dir)
     return mail.mail_attachments(t.mail_message, t.attachment_blob)
 
@@ -377,10 +431,12 @@ def land_usage_reports(spark, data_dir) -> DataFrame:
 
 
 def parse_landed_reports(spark, data_dir) -> DataFrame:
+    """Rows of the landed report CSVs, fields mapped by header name."""
     return mail.parse_reports(land_usage_reports(spark, data_dir))
 
 
 def monthly_usage_from_mail(spark, data_dir) -> DataFrame:
+    """Per month and scope: usage totals from the reports landed from the mailbox."""
     from meterbook.plans.close import usage_from_landed
 
     return usage_from_landed(land_usage_reports(spark, data_dir))
