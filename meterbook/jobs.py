@@ -18,7 +18,7 @@ from meterbook.config import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, GO
 from meterbook.operators import billing, history, licensing, mail, usage
 from meterbook.operators import workloads as wl
 from meterbook.plans import ledgers, scorecard
-from meterbook.sources.sinks import materialize, read_partitioned, staged, work_root, write_partitions
+from meterbook.sources.sinks import materialize, path_exists, read_partitioned, rewrite_partitions, staged, work_root, write_partitions
 from meterbook.sources.tables import Tables
 
 
@@ -417,17 +417,42 @@ def mail_attachments(spark, data_dir) -> DataFrame:
     return mail.mail_attachments(t.mail_message, t.attachment_blob)
 
 
-LANDED_SCHEMA = "anchor date, period date, message_id string, file_name string, content binary, deployment string, report_date date"
+LANDED_SCHEMA = (
+    "anchor date, period date, message_id string, file_name string, content binary, landed boolean, "
+    "deployment string, report_date date"
+)
 LANDED_COLUMNS = ["deployment", "anchor", "period", "message_id", "report_date", "file_name", "content"]
 
 
 def land_usage_reports(spark, data_dir) -> DataFrame:
-    """Land the chosen report of every deployment and month under (deployment, report_date)."""
+    """Land the chosen report of every deployment and month under (deployment, report_date).
+
+    A rerun rewrites the same partitions.  When a rerun chooses another mail for
+    a (deployment, month start), the report it replaces is overwritten by a
+    placeholder row in its old partition, so the month never has two reports.
+    """
     t = _t(spark, data_dir)
-    landed = mail.land_reports(t.mail_message, t.attachment_blob)
+    landed = mail.land_reports(t.mail_message, t.attachment_blob).withColumn("landed", F.lit(True))
     path = output_dir(spark, data_dir, "landed_reports")
-    write_partitions(landed.repartition("deployment", "report_date"), path, ["deployment", "report_date"])
-    return read_partitioned(spark, path, LANDED_SCHEMA).select(*LANDED_COLUMNS)
+    out = landed
+    if path_exists(spark, path):
+        previous = read_partitioned(spark, path, LANDED_SCHEMA).filter("landed")
+        chosen = landed.select("deployment", "anchor", F.col("report_date").alias("_new_date"))
+        replaced = (
+            previous.join(chosen, ["deployment", "anchor"])
+            .filter(F.col("report_date") != F.col("_new_date"))
+            .select("deployment", "report_date")
+            .distinct()
+        )
+        placeholders = replaced.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in landed.schema.fields if f.name not in ("deployment", "report_date", "landed")],
+            F.lit(False).alias("landed"),
+            "deployment",
+            "report_date",
+        )
+        out = landed.unionByName(placeholders)
+    rewrite_partitions(spark, out.select(*[c.split(" ")[0] for c in LANDED_SCHEMA.split(", ")]), path, ["deployment", "report_date"])
+    return read_partitioned(spark, path, LANDED_SCHEMA).filter("landed").select(*LANDED_COLUMNS)
 
 
 def parse_landed_reports(spark, data_dir) -> DataFrame:

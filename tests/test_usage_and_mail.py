@@ -171,3 +171,17 @@ def test_subject_header_and_dates_on_odd_mail(spark):
     nearest = {r["deployment"]: r["message_id"] for r in mail.nearest_report(msgs).collect()}
     assert nearest == {"us0": "a", "gov": "e"}
     assert mail.land_reports(msgs, table(spark, "attachment_blob", [])).count() == 0
+
+
+def test_relanding_after_a_nearer_mail_arrives_keeps_one_report_per_month(spark, tmp_path):
+    from meterbook import jobs
+
+    data = str(tmp_path / "data")
+    blobs = table(spark, "attachment_blob", [])
+    first = [_message("m1", "Cloud Weekly Report on 26 May 2025", dt.datetime(2025, 5, 26, 9), [_part(1, "r.csv", _b64("a\n1\n"))])]
+    later = first + [_message("m2", "Cloud Weekly Report on 2 Jun 2025", dt.datetime(2025, 6, 2, 9), [_part(1, "r.csv", _b64("a\n2\n"))])]
+    for mails in (first, later):
+        table(spark, "mail_message", mails).write.mode("overwrite").parquet(f"{data}/mail_message.parquet")
+        blobs.write.mode("overwrite").parquet(f"{data}/attachment_blob.parquet")
+        landed = [(r["deployment"], r["anchor"], r["message_id"], r["report_date"]) for r in jobs.land_usage_reports(spark, data).collect()]
+    assert landed == [("us0", dt.date(2025, 6, 1), "m2", dt.date(2025, 6, 2))]
