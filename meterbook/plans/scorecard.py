@@ -146,7 +146,7 @@ def scorecard_snapshot(history: DataFrame, scorecard: DataFrame, period: dt.date
     )
 
 
-# Cells of the unfinished rewrite's sheet and the figure each one shows.
+# Cells of the simpler scorecard sheet (cell label, range) and the figure each one shows.
 REWRITE_CELLS: tuple[tuple[str, str, str, str], ...] = (
     ("Total_Tenants", "B4:B9", "m365", "tenants"),
     ("Total_Lic_Users", "C4:C9", "m365", "licensed_users"),
@@ -180,11 +180,11 @@ REWRITE_CELLS: tuple[tuple[str, str, str, str], ...] = (
 
 
 def rewrite_scorecard(tenants, licences, users, consumption, devices, resources, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The unfinished rewrite's twenty metrics, both shards added, as (metric, cell, source, measure, value).
+    """The simpler scorecard variant: twenty metrics, both shards added, as (metric, cell, source, measure, value).
 
-    The rewrite reads unfiltered device and resource totals and joins without
-    predicates; these figures reproduce that, with counts and sizes in their
-    own cells (the published scorecard stays the source of truth).
+    This variant reads unfiltered device and resource totals and products of
+    per-shard aggregates (joins without predicates); counts and sizes go to
+    their own cells.  The published scorecard stays the source of truth.
     """
     from meterbook.operators.shards import shard_figures
 
