@@ -22,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
 
         root = tempfile.mkdtemp(prefix="meterbook-run-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() uses the SparkContext's folder; point it at the same place.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
