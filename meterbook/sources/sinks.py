@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the cluster's checkpoint directory.
+    """The shared folder for written tables: the session's checkpoint directory.
 
-    Jobs never fall back to a machine-local temporary folder; a session without
-    ``spark.checkpoint.dir`` (or a SparkContext checkpoint dir) is refused.
+    On a cluster a session without ``spark.checkpoint.dir`` (or a SparkContext
+    checkpoint dir) is refused, since a machine-local folder is not shared;
+    only a local-mode session without one gets a fresh folder for the run.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
