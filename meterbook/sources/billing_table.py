@@ -66,3 +66,18 @@ def upsert(spark: SparkSession, delivery: DataFrame, path: str) -> list:
     merged = current_lines(incoming).filter(F.col("period").isin(periods)).select(*CURRENT_COLUMNS)
     rewrite_partitions(spark, with_month_placeholders(spark, merged, periods), path, ["period"])
     return periods
+
+
+def upsert_files(spark: SparkSession, source: str, path: str, monthly_path: str, checkpoint: str) -> None:
+    """Apply every delivery file under ``source`` not yet applied, keeping per-line state.
+
+    Runs the billing stream once over what is available: each file is applied
+    once (tracked in ``checkpoint``), a line's latest version and its months are
+    kept in the stream's state store, and only the touched months of the current
+    table (and of the monthly cost at ``monthly_path``) are rewritten.  Unlike
+    :func:`upsert`, earlier versions are found in the state, not by scanning the
+    table's line ids, so the cost of a delivery does not grow with the table.
+    """
+    from meterbook.streaming import billing_stream
+
+    billing_stream.start(spark, source, path, monthly_path, checkpoint).awaitTermination()

@@ -106,3 +106,23 @@ def test_upsert_empties_a_month_whose_only_line_moved(spark, tmp_path):
     billing_table.upsert(spark, table(spark, "billing_line_item", moved), path)
     got = [(r["line_item_id"], r["period"]) for r in billing_table.read_current(spark, path).collect()]
     assert got == [("li-1", dt.date(2025, 4, 1))]
+
+
+def test_state_backed_folder_upsert_equals_the_simple_upsert(spark, tmp_path):
+    src = tmp_path / "exports"
+    first = [line(1, "Amazon DynamoDB", "4"), line(2, "Amazon DynamoDB", "1")]
+    second = [line(1, "Amazon DynamoDB", "9", usage_date=dt.date(2025, 4, 1), loaded=dt.datetime(2025, 5, 1)), line(3, "Amazon DynamoDB", "2")]
+    # The newer delivery lands first; the older one arrives later and twice.
+    table(spark, "billing_line_item", second).coalesce(1).write.parquet(str(src / "d1"))
+    table(spark, "billing_line_item", first).coalesce(1).write.parquet(str(src / "d2"))
+    table(spark, "billing_line_item", first).coalesce(1).write.parquet(str(src / "d3"))
+    state_backed = str(tmp_path / "a")
+    billing_table.upsert_files(spark, str(src / "d*"), state_backed, str(tmp_path / "m"), str(tmp_path / "ck"))
+    simple = str(tmp_path / "b")
+    for d in ("d1", "d2", "d3"):
+        billing_table.upsert(spark, spark.read.parquet(str(src / d)), simple)
+    def rows(p):
+        return sorted(tuple(r) for r in billing_table.read_current(spark, p).drop("tags").collect())
+
+    assert rows(state_backed) == rows(simple)
+    assert len(rows(simple)) == 3
