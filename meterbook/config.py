@@ -167,6 +167,9 @@ class CostBreakdown:
     total_excludes: tuple[str, ...] = ()
 
 
+# Linked billing accounts of this deployment: the storage accounts, the public
+# deployment's accounts, the government account (also used for some public
+# spend), and the accounts reported in their own cost blocks.  Override per site.
 STORAGE_ACCOUNTS = ("731046285527", "731046285535", "731046285543")
 PUBLIC_ACCOUNTS = ("731046285519", "731046285527", "731046285535")
 GOV_ACCOUNT = "731046285519"
