@@ -503,3 +503,9 @@ def scorecard_trend(spark, data_dir) -> DataFrame:
 def billing_late_cost(spark, data_dir) -> DataFrame:
     """Per usage month and account, the cost of lines that arrived after the month was closed."""
     return billing.late_cost(_t(spark, data_dir).billing_line_item)
+
+
+def tenant_resource_usage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and resource workload: the sites, folders and drives behind the resource totals."""
+    t = _t(spark, data_dir)
+    return wl.tenant_resource_usage(t.cloud_resource, t.tenant_license, as_of)

@@ -301,8 +301,12 @@ def approx_endpoint_users(users, licences, devices, as_of: int = DEFAULT_AS_OF,
 # --- cloud resources ---------------------------------------------------------
 
 
-def resource_usage(resources: DataFrame, licences: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Per resource workload and shard: configured entitled resources and GiB of all entitled ones."""
+def tenant_resource_usage_bytes(resources: DataFrame, licences: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per (workload, shard, customerid) of entitled resources: configured count and bytes.
+
+    Resources are reduced per tenant first, then joined to one entitlement row
+    per tenant, so several licence rows never multiply a resource.
+    """
     workload = None
     for w in RESOURCE_WORKLOADS:
         cond = F.col("kind") == F.lit(w.kind)
@@ -324,7 +328,21 @@ def resource_usage(resources: DataFrame, licences: DataFrame, as_of: int = DEFAU
     for w in RESOURCE_WORKLOADS:
         cond = F.col("workload") == F.lit(w.name)
         entitled = F.when(cond, F.col(w.suite.name)) if entitled is None else entitled.when(cond, F.col(w.suite.name))
-    rows = per_tenant.join(flags, ["shard", "customerid"]).filter(F.coalesce(entitled, F.lit(False)))
+    return per_tenant.join(flags, ["shard", "customerid"]).filter(F.coalesce(entitled, F.lit(False))).select(
+        "workload", "shard", "customerid", "configured", "bytes"
+    )
+
+
+def tenant_resource_usage(resources: DataFrame, licences: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and resource workload: configured entitled resources and GiB of all entitled ones."""
+    return tenant_resource_usage_bytes(resources, licences, as_of).select(
+        "workload", "shard", "customerid", F.col("configured").cast("bigint").alias("active_objects"), gib(F.col("bytes")).alias("storage_gib")
+    )
+
+
+def resource_usage(resources: DataFrame, licences: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per resource workload and shard: configured entitled resources and GiB of all entitled ones."""
+    rows = tenant_resource_usage_bytes(resources, licences, as_of)
     return shard_figures(
         rows,
         [("active_objects", F.col("configured"), "sum"), ("storage_gib", F.col("bytes"), "bytes")],

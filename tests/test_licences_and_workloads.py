@@ -173,3 +173,15 @@ def test_storage_cost_shares_add_up_to_the_month_cost(spark, sf001):
         gib_by_tenant[(r["shard"], r["customerid"])] = gib_by_tenant.get((r["shard"], r["customerid"]), 0.0) + r["storage_gib"]
     for r in rows:
         assert r["storage_gib"] == pytest.approx(gib_by_tenant[(r["shard"], r["customerid"])])
+
+
+def test_tenant_resource_rows_add_up_to_the_shard_figures(spark, sf001):
+    from meterbook import jobs
+
+    tenants = jobs.tenant_resource_usage(spark, sf001).collect()
+    for r in jobs.resource_usage(spark, sf001).collect():
+        if r["shard"] == "all":
+            continue
+        mine = [t for t in tenants if t["workload"] == r["workload"] and t["shard"] == r["shard"]]
+        assert sum(t["active_objects"] for t in mine) == r["active_objects"]
+        assert sum(t["storage_gib"] for t in mine) == pytest.approx(r["storage_gib"])
