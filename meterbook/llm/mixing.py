@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -160,12 +160,12 @@ class Mixture:
         spans = F.sort_array(F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("n").cast("int").alias("n"))))
         rows = self.pieces.groupBy("doc_id", "text_key", "source_no", "start", "size", "pass").agg(spans.alias("spans"), F.sum("n").alias("words"))
         rows = rows.join(F.broadcast(self.sources.select("source_no", F.col("source").alias("from_source"))), "source_no")
-        source = self.docs.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "source", "text_key"])
-        same = (source["doc_id"].eqNullSafe(rows["doc_id"])) & (source["text_key"] == rows["text_key"]) & source["source"].eqNullSafe(rows["from_source"])
-        whole = F.col("words") == F.col("size")
-        text = F.when(whole, F.col("text")).otherwise(_excerpt("text", F.when(whole, F.array().cast("array<struct<first:int,n:int>>")).otherwise(F.col("spans"))))
-        return source.join(rows, same).select(*(_changed(c, source, text) for c in self.docs.columns))
-
-
-def _changed(name: str, source: DataFrame, text: Column) -> Column:
-    return {"text": text, "n_chars": F.length(text).cast("long")}.get(name, source[name]).alias(name)
+        # The input's own columns travel in one, so that their names cannot clash with those used here.
+        whole_row = self.docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("id_source"), F.xxhash64("text").alias("id_text"))
+        whole_row = whole_row.dropDuplicates(["id", "id_source", "id_text"])
+        same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("id_text") == F.col("text_key")) & F.col("id_source").eqNullSafe(F.col("from_source"))
+        whole, text = F.col("words") == F.col("size"), F.col("document.text")
+        spans = F.when(whole, F.array().cast("array<struct<first:int,n:int>>")).otherwise(F.col("spans"))
+        mixed = whole_row.join(rows, same).select("document", F.when(whole, text).otherwise(_excerpt(text, spans)).alias("text"))
+        made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+        return mixed.select(*(made.get(c, F.col("document")[c]).alias(c) for c in self.docs.columns))

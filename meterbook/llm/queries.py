@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from meterbook.llm import licences
+from meterbook.llm import repeated_passages as passages
+from meterbook.llm.decontamination import benchmark_passages
 from meterbook.llm.embeddings import similar_embeddings
 from meterbook.llm.language import fit_languages, identify_languages
 from meterbook.llm.mixing import Mixture
@@ -77,3 +80,19 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     return similar_embeddings(_table(spark, folder, "embeddings"), 0.9)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share of the item found."""
+    return benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that occur in several documents."""
+    return passages.repeated_passages(_table(spark, folder, "documents"), 50)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, by family."""
+    docs = _table(spark, folder, "documents")
+    return licences.licence_notices(docs, licences.fit_licences(docs))
