@@ -21,6 +21,8 @@ SYMBOLS = CHUNKS * CHUNK
 #: Pairs with at most 19 differing symbols are always found, as one chunk then has at most one
 #: error.  Two sets of similarity 0.8 differ in 12 symbols on average and in over 27 almost never.
 MOST_ERRORS = 27
+#: Under a key, sets are first compared with its smallest and largest id and so many drawn ones.
+RANDOM_HUBS = 3
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -99,7 +101,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Equal sets are merged first.  Each distinct set then has one key for every
     chunk of its signature with one symbol left out, so two signatures that
     differ by one symbol in some chunk share a key.  Under each key all sets are
-    compared with the first one only; links found there join most of them, and
+    compared with a few hubs only; links found there join most of them, and
     just those that stay in different groups are compared further.  A link
     counts once the full sets confirm it.  So a large group of copies needs
     about as many comparisons as it has members.
@@ -114,7 +116,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return F.xxhash64(F.lit(chunk * CHUNK + error), F.substring("signature", at, 2 * error), F.substring("signature", at + 2 * error + 2, 2 * (CHUNK - 1 - error)))
 
     keys = sets.select("id", F.explode(F.array(*(key(c, e) for c in range(CHUNKS) for e in range(CHUNK)))).alias("key"))
-    firsts = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
+    drawn = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"] for k in range(RANDOM_HUBS)]
+    hubs = F.array_distinct(F.array(F.min("id"), F.max("id"), *drawn))
+    firsts = keys.groupBy("key").agg(F.min("id").alias("first"), hubs.alias("hubs")).where(F.size("hubs") > 1)
     together = work.save(keys.join(firsts, "key"), "together")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
@@ -133,8 +137,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         work.drop(f"{name}-close", f"{name}-full")
         return found
 
-    near_first = links(together.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), "links")
-    groups = work.save(connected_components(near_first, work), "groups")
+    spokes = together.select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    near_hubs = links(spokes.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), "links")
+    groups = work.save(connected_components(near_hubs, work), "groups")
 
     # Sets that share a key but not the group of its first set meet the others there that are not in their group.
     label = groups.select(F.col("id").alias("first"), F.col("component").alias("first_group"))
