@@ -98,7 +98,7 @@ def validation(rows: DataFrame) -> DataFrame:
         *[F.struct(F.lit(src).alias("measure"), F.col(src).alias("text")) for _, src in USAGE_MEASURES]
     )
     cells = rows.select("file_name", live_paid.alias("live_paid"), F.inline(measures))
-    blank = F.col("text").isNull() | (F.trim(F.col("text")) == F.lit(""))
+    blank = F.col("text").isNull() | ~F.col("text").rlike(r"\S")
     numeric = is_number_text("text")
     junk = ~blank & ~numeric
     return cells.groupBy("file_name", "measure").agg(

@@ -284,17 +284,17 @@ def tenant_endpoint_usage(users, licences, devices, as_of: int = DEFAULT_AS_OF)
     ).filter((F.col("active_users") != 0) | (F.col("device_owners") != 0) | (F.col("storage_gib") != 0))
 
 
-def approx_endpoint_users(users, licences, devices, as_of: int = DEFAULT_AS_OF, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct enabled endpoint users per tenant (HyperLogLog++ sketch).
+def approx_endpoint_users(users, licences, devices, as_of: int = DEFAULT_AS_OF, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct enabled endpoint users per tenant (HyperLogLog sketch).
 
-    The sketch has a fixed size per group, so a tenant with millions of users
-    costs the same memory as a small one and nothing is collected.
+    A sketch stays small for a small tenant, whose count is then exact, and has
+    a fixed most size for one with millions of users.
     """
     return (
         endpoint_users(users, licences, devices, as_of)
         .filter("enabled")
         .groupBy("shard", "customerid")
-        .agg(F.approx_count_distinct("id", rsd).cast("bigint").alias("users_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(lg_k))).cast("bigint").alias("users_estimate"))
     )
 
 

@@ -146,45 +146,12 @@ def scorecard_snapshot(history: DataFrame, scorecard: DataFrame, period: dt.date
     )
 
 
-# Cells of the simpler scorecard sheet (cell label, range) and the figure each one shows.
-REWRITE_CELLS: tuple[tuple[str, str, str, str], ...] = (
-    ("Total_Tenants", "B4:B9", "m365", "tenants"),
-    ("Total_Lic_Users", "C4:C9", "m365", "licensed_users"),
-    ("Total_Active_Users", "D4:D9", "m365", "seated_x_consumption"),
-    ("Active_DevicesFS", "E4", "devices", "devices"),
-    ("Active_DevicesFS", "F4", "devices", "storage_gib"),
-    ("Active_DevicesOD", "E5", "devices", "devices"),
-    ("Active_DevicesOD", "F5", "devices", "storage_gib"),
-    ("Active_Sites", "E6", "site", "active_objects"),
-    ("Active_Sites", "F6", "site", "storage_gib"),
-    ("Active_Teams", "E7", "team", "active_objects"),
-    ("Active_Teams", "F7", "team", "storage_gib"),
-    ("Active_groups", "E8", "groups", "groups"),
-    ("Active_Folders", "E9", "public_folder", "active_objects"),
-    ("Active_Folders", "F9", "public_folder", "storage_gib"),
-    ("GSuite_Total_Tenants", "B10:B12", "google", "tenants"),
-    ("GSuite_Total_Lic_Users", "C10:C12", "google", "licensed_users"),
-    ("GSuite_Total_Active_Users", "D10:D12", "google", "seated_x_consumption"),
-    ("GSuite_Active_Devices", "E10", "devices", "devices"),
-    ("GSuite_Active_Devices", "F10", "devices", "storage_gib"),
-    ("GDrive_Active_Devices", "E11", "devices", "devices"),
-    ("GDrive_Active_Devices", "F11", "devices", "storage_gib"),
-    ("Gsuite_Shared_Active_Drives", "E12", "shared_drive", "active_objects"),
-    ("Gsuite_Shared_Active_Drives", "F12", "shared_drive", "storage_gib"),
-    ("Endpoint_Active_Tenants", "E13", "endpoint", "tenants"),
-    ("Endpoint_Total_Lic_Users", "E14", "endpoint", "seats"),
-    ("Endpoint_Total_Active_Users", "E15", "unjoined", "endpoint_users"),
-    ("Endpoint_Total_Active_Devices", "E16", "unjoined", "endpoint_users"),
-    ("Endpoint_FSTotalU", "E17", "unjoined", "view_gib_x_users"),
-)
-
-
 def rewrite_scorecard(tenants, licences, users, consumption, devices, resources, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The simpler scorecard variant: twenty metrics, both shards added, as (metric, cell, source, measure, value).
+    """The simpler scorecard variant: (workload, metric, value), both shards added.
 
     This variant reads unfiltered device and resource totals and products of
-    per-shard aggregates (joins without predicates); counts and sizes go to
-    their own cells.  The published scorecard stays the source of truth.
+    per-shard aggregates (joins without predicates).  The published scorecard
+    stays the source of truth.
     """
     from meterbook.operators.shards import shard_figures
 
@@ -200,8 +167,8 @@ def rewrite_scorecard(tenants, licences, users, consumption, devices, resources,
 
     def long(df: DataFrame, source: Column, measures) -> DataFrame:
         return df.select(
-            source.alias("source"),
-            F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])),
+            source.alias("workload"),
+            F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in measures])),
         )
 
     figures = (
@@ -218,13 +185,4 @@ def rewrite_scorecard(tenants, licences, users, consumption, devices, resources,
             )
         )
     )
-    layout = F.array(
-        *[
-            F.struct(F.lit(m).alias("metric"), F.lit(c).alias("cell"), F.lit(s).alias("source"), F.lit(x).alias("measure"))
-            for m, c, s, x in REWRITE_CELLS
-        ]
-    )
-    cells = figures.sparkSession.range(1).select(F.inline(layout))
-    return cells.join(figures, ["source", "measure"], "left").select(
-        "metric", "cell", "source", "measure", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
-    )
+    return figures.withColumn("value", F.coalesce("value", F.lit(0.0)))

@@ -83,7 +83,7 @@ def start(
     current_path: str,
     monthly_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ):
     """Start the stream over billing export files arriving in ``source_dir``; runs what is available."""
     lines = spark.readStream.schema(BILLING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)

@@ -64,7 +64,7 @@ def apply_batch(spark: SparkSession, messages: DataFrame, blobs: DataFrame, stat
     rewrite_partitions(spark, winners.drop("_rank", "_new"), state_path, KEY)
 
 
-def start(spark: SparkSession, source_dir: str, blobs: DataFrame, state_path: str, checkpoint: str, files_per_batch: int = 1, rules: MailRules = MAIL_RULES):
+def start(spark: SparkSession, source_dir: str, blobs: DataFrame, state_path: str, checkpoint: str, files_per_batch: int = 1000, rules: MailRules = MAIL_RULES):
     """Start the stream over exported mailbox files arriving in ``source_dir``."""
     messages = spark.readStream.schema(MAIL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     return (
