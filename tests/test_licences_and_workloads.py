@@ -195,6 +195,6 @@ def test_approximate_users_are_close_for_many_small_tenants(spark):
     rows = spark.range(3000 * 15).select(F.lit("us0").alias("shard"), "id", (F.col("id") % 3000).alias("customerid"))
     users = rows.withColumn("user_disabled", F.lit(0))
     licences = spark.range(3000).select(F.lit("us0").alias("shard"), F.col("id").alias("customerid"), F.lit("Commercial").alias("type"), F.lit(4102444800).cast("long").alias("timelimit"), F.lit(20).cast("long").alias("total_device_users"))
-    devices = rows.select("shard", "customerid", F.col("id").alias("user_id"), F.lit("win32").alias("cplatform"), F.lit(0).alias("device_disabled"), F.lit(False).alias("cloudapp_backup_initiated"), F.lit(1).cast("long").alias("fstotalu"))
+    devices = rows.select("shard", "customerid", F.col("id").alias("user_id"), F.lit("win32").alias("cplatform"), F.lit(0).alias("device_disabled"), F.lit(False).alias("cloudapp_backup_initiated"), F.lit(1).cast("long").alias("fstotalu"), F.lit(1).cast("long").alias("total_data_usage"))
     found = approx_endpoint_users(users, licences, devices)
     assert found.count() == 3000 and found.where("abs(users_estimate - 15) > 0.05 * 15").isEmpty()
