@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from itertools import pairwise
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -22,6 +26,8 @@ NOTICES = {
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 FAMILIES = sorted(NOTICES)
+#: Words too common to tell where a notice may be.
+COMMON = {"0", "a", "and", "any", "are", "as", "at", "by", "file", "in", "is", "it", "may", "not", "obtain", "of", "or", "person", "that", "the", "this", "to", "under", "use", "with", "without", "work", "you"}
 UNKNOWN = "unknown"
 
 
@@ -35,14 +41,37 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _with_terms(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    # Words are a column of their own, as a reference to an expression would repeat it.
-    return rows.select(*keep, _words(F.col("text")).alias("words")).withColumn("terms", _terms(F.col("words"))).drop("words")
+def _with_terms(rows: DataFrame, *keep: Column | str, holding: str = "") -> DataFrame:
+    """Replace ``text`` by the ``terms`` of each of its lines that has words; ``paragraph`` is the line's number.
+
+    With the pattern ``holding``, only lines that hold it in lower case are returned.
+    """
+    lines = F.transform(F.split("text", r"\n"), lambda line, k: F.struct(k.alias("paragraph"), line.alias("text")))
+    lines = F.filter(lines, lambda line: F.lower(line["text"]).rlike(holding)) if holding else lines
+    # Generated columns are computed once; filters and projections would repeat a plain expression.
+    found = rows.select(*keep, F.inline(F.transform(lines, lambda line: F.struct(line["paragraph"].alias("paragraph"), _words(line["text"]).alias("words")))))
+    return found.where(F.size("words") > 0).withColumn("terms", _terms(F.col("words"))).drop("words")
+
+
+def _notice_terms(notice: str) -> list[str]:
+    """The distinct terms of a notice, as :func:`_with_terms` gives them."""
+    words = re.findall(r"[^\W\d_]+|0", re.sub(r"\d+(\.\d+)*", "0", notice.lower()))
+    return sorted({*words, *map(" ".join, pairwise(words))})
+
 
+def _telling_words(notice: str) -> set[str]:
+    """Words of which every text with half of the notice's terms holds at least one.
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\n")).alias("paragraph", "text"))
-    return _with_terms(lines, "doc_id", "paragraph").where(F.size("terms") > 0)
+    They are taken in the order of how many terms they are part of, until those
+    without any of them are fewer than half.
+    """
+    terms = _notice_terms(notice)
+    left, taken = terms, set()
+    while 2 * len(left) >= len(terms):
+        held = Counter(word for term in left for word in set(term.split(" ")))
+        taken.add(max(held, key=lambda word: (word not in COMMON, held[word], len(word), word)))
+        left = [term for term in left if taken.isdisjoint(term.split(" "))]
+    return taken
 
 
 def _templates(docs: DataFrame) -> DataFrame:
@@ -66,7 +95,7 @@ def fit_licences(docs: DataFrame, background_documents: int = 500, features: int
 
     chosen = docs.where("doc_id is not null and text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_documents)
     # The limit above bounds the broadcast side.
-    other = _paragraphs(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    other = _with_terms(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
     words = F.array(*(F.lit(w) for w in ("license", "licence", "licensed", "copyright")))
     other = other.where(~F.arrays_overlap("terms", words)).select(F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"), "terms")
     # Legal words alone do not make a notice.
@@ -74,7 +103,7 @@ def fit_licences(docs: DataFrame, background_documents: int = 500, features: int
     plain = _with_terms(plain, F.lit(0.0).alias("label"), F.lit(10.0).alias("weight"))
     regression = LogisticRegression(family="multinomial", weightCol="weight", maxIter=15, regParam=1e-3, elasticNetParam=0.1, standardization=False)
     counts = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
-    return Pipeline(stages=[counts, regression]).fit(known.unionByName(plain).unionByName(other).coalesce(4))
+    return Pipeline(stages=[counts, regression]).fit(known.unionByName(plain).drop("paragraph").unionByName(other).coalesce(4))
 
 
 def licence_notices(docs: DataFrame, model: PipelineModel, least_probability: float = 0.5, least_match: float = 0.6) -> DataFrame:
@@ -86,16 +115,21 @@ def licence_notices(docs: DataFrame, model: PipelineModel, least_probability: fl
     family confirms, is of the family ``unknown`` if half of some notice is
     there, else it is no notice.  Null and empty texts have none; repeated rows
     repeat.
+
+    The classifier sees every paragraph that could hold half of a notice; the
+    others lack words without which no notice can be confirmed.
     """
-    scored = model.transform(_paragraphs(docs)).withColumn("p", vector_to_array("probability"))
+    telling = sorted({word for notices in NOTICES.values() for notice in notices for word in _telling_words(notice)})
+    holding = rf"(?<!\p{{L}})({'|'.join(telling)})(?!\p{{L}})"
+    scored = model.transform(_with_terms(docs, F.col("doc_id").cast("long").alias("doc_id"), holding=holding)).withColumn("p", vector_to_array("probability"))
     likely = scored.where(F.col("p")[0] < 1 - least_probability).select("doc_id", "paragraph", "terms", F.slice("p", 2, len(FAMILIES)).alias("p"))
     best = F.array_position("p", F.array_max("p")).cast("int")
     likely = likely.select("doc_id", "paragraph", "terms", F.array_max("p").alias("probability"), F.get(F.array(*map(F.lit, FAMILIES)), best - 1).alias("family"))
     matches = []
     for family, notices in NOTICES.items():
         for notice in notices:
-            terms = F.array_distinct(_terms(_words(F.lit(notice))))
-            share = F.size(F.array_intersect("terms", terms)) / F.size(terms)
+            terms = _notice_terms(notice)
+            share = F.size(F.array_intersect("terms", F.lit(terms))) / len(terms)
             matches.append(F.struct(share.alias("match"), F.lit(family).alias("family")))
     own = F.array_max(F.transform(F.filter(F.array(*matches), lambda m: m["family"] == F.col("family")), lambda m: m["match"]))
     found = likely.withColumn("match", own)
