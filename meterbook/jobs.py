@@ -19,7 +19,7 @@ from meterbook.operators import billing, history, licensing, mail, usage
 from meterbook.operators import workloads as wl
 from meterbook.plans import ledgers, scorecard
 from meterbook.sources.sinks import materialize, path_exists, read_partitioned, rewrite_partitions, staged, work_root, write_partitions
-from meterbook.sources.tables import Tables
+from meterbook.sources.tables import Tables, require_shards
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -35,7 +35,9 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 def _sharded(spark: SparkSession, data_dir: str) -> Tables:
     """Tables whose sharded ones are read per shard source, so a missing shard fails the run."""
-    return Tables(spark, data_dir, shard_sources={s: data_dir for s in SHARDS})
+    tables = Tables(spark, data_dir, shard_sources={s: data_dir for s in SHARDS})
+    require_shards(tables.tenant)
+    return tables
 
 
 # --- licences and tenants -------------------------------------------------------
@@ -370,26 +372,40 @@ def gov_ledger(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_date: dt.d
     return _publish(spark, row, output_dir(spark, data_dir, "gov_ledger"), ["period"], GOV_LEDGER_SCHEMA, row.columns, F.col("period") == F.lit(period))
 
 
+def _publish_matrix(spark, data_dir: str, name: str, long: DataFrame, schema: str, row_keys: list[str], period: dt.date) -> DataFrame:
+    """Publish a cost matrix through ``period`` and return its long form, read back.
+
+    The month itself is replaced; earlier months are written only if they are
+    not stored yet.  Beside the long form, ``<name>_wide`` holds one column per
+    month-end, oldest first, in a partition for each last month.
+    """
+    path = output_dir(spark, data_dir, name)
+    with staged(spark, long, path) as cells:
+        # A calendar's worth of months.
+        months = sorted(r["period"] for r in cells.select("period").distinct().collect())
+        stored = read_partitioned(spark, path, schema).select("period").distinct().collect() if path_exists(spark, path) else []
+        kept = {r["period"] for r in stored} - {period}
+        write_partitions(cells.filter(F.col("period").isin([m for m in months if m not in kept])), path, ["period"])
+    published = read_partitioned(spark, path, schema).filter(F.col("period").isin(months)).select(*long.columns)
+    wide = ledgers.matrix_wide(published, row_keys, months).withColumn("through", F.lit(period))
+    write_partitions(wide, f"{path}_wide", ["through"])
+    return published
+
+
 def gov_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
-    """Extend the government cost matrix by the month's column and publish it per period."""
+    """Extend the government cost matrix by the month's column and publish it."""
     t = _t(spark, data_dir)
     long = ledgers.gov_cost_matrix(t.usage_report_row, t.billing_line_item, t.report_history, period)
-    path = output_dir(spark, data_dir, "gov_cost_matrix")
-    write_partitions(long.coalesce(1), path, ["period"])
-    return read_partitioned(spark, path, "metric string, month_end date, label string, value decimal(38,6), period date").filter(
-        F.col("period") <= F.lit(period)
-    ).select(*long.columns)
+    schema = "metric string, month_end date, label string, value decimal(38,6), period date"
+    return _publish_matrix(spark, data_dir, "gov_cost_matrix", long, schema, ["metric"], period)
 
 
 def account_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
-    """Extend the per-account cost matrix by the month's block and publish it per period."""
+    """Extend the per-account cost matrix by the month's block and publish it."""
     t = _t(spark, data_dir)
     long = ledgers.account_cost_matrix(t.billing_line_item, t.report_history, period)
-    path = output_dir(spark, data_dir, "account_cost_matrix")
-    write_partitions(long.coalesce(1), path, ["period"])
-    return read_partitioned(
-        spark, path, "linked_account string, metric string, month_end date, value decimal(38,6), period date"
-    ).filter(F.col("period") <= F.lit(period)).select(*long.columns)
+    schema = "linked_account string, metric string, month_end date, value decimal(38,6), period date"
+    return _publish_matrix(spark, data_dir, "account_cost_matrix", long, schema, ["linked_account", "metric"], period)
 
 
 def align_period_metrics(spark, data_dir) -> DataFrame:
@@ -427,23 +443,18 @@ LANDED_COLUMNS = ["deployment", "anchor", "period", "message_id", "report_date",
 def land_usage_reports(spark, data_dir) -> DataFrame:
     """Land the chosen report of every deployment and month under (deployment, report_date).
 
-    A rerun rewrites the same partitions.  When a rerun chooses another mail for
-    a (deployment, month start), the report it replaces is overwritten by a
-    placeholder row in its old partition, so the month never has two reports.
+    A rerun rewrites the same partitions.  A stored partition for which the
+    mailbox no longer selects any report is overwritten by a placeholder row,
+    so exactly the reports selected now count as landed.
     """
     t = _t(spark, data_dir)
     landed = mail.land_reports(t.mail_message, t.attachment_blob).withColumn("landed", F.lit(True))
     path = output_dir(spark, data_dir, "landed_reports")
     out = landed
     if path_exists(spark, path):
-        previous = read_partitioned(spark, path, LANDED_SCHEMA).filter("landed")
-        chosen = landed.select("deployment", "anchor", F.col("report_date").alias("_new_date"))
-        replaced = (
-            previous.join(chosen, ["deployment", "anchor"])
-            .filter(F.col("report_date") != F.col("_new_date"))
-            .select("deployment", "report_date")
-            .distinct()
-        )
+        partition = ["deployment", "report_date"]
+        stored = read_partitioned(spark, path, LANDED_SCHEMA).filter("landed").select(*partition).distinct()
+        replaced = stored.join(landed.select(*partition), partition, "left_anti")
         placeholders = replaced.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in landed.schema.fields if f.name not in ("deployment", "report_date", "landed")],
             F.lit(False).alias("landed"),

@@ -8,6 +8,7 @@ dataset per shard; :func:`read_sharded` accepts either.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +56,23 @@ def read_sharded(spark: SparkSession, name: str, sources: Mapping[str, str], sha
     missing = [s for s in SHARDS if s not in sources]
     if missing:
         raise ValueError(f"no source for shard(s) {missing} of table {name}")
-    parts = []
-    for shard, root in sources.items():
-        df = read_table(spark, root, name)
-        if shard_column_present:
-            df = df.filter(F.col("shard") == F.lit(shard))
-        else:
-            df = df.withColumn("shard", F.lit(shard))
-        parts.append(df)
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+    if shard_column_present:
+        # One scan for all shards that share a folder.
+        folders: dict[str, list[str]] = {}
+        for shard, root in sources.items():
+            folders.setdefault(root, []).append(shard)
+        parts = [read_table(spark, root, name).filter(F.col("shard").isin(shards)) for root, shards in folders.items()]
+    else:
+        parts = [read_table(spark, root, name).withColumn("shard", F.lit(shard)) for shard, root in sources.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def require_shards(tenants: DataFrame) -> None:
+    """Fail unless every shard has tenants: a shard without any was not delivered, and its figures would be zeros."""
+    found = {r["shard"] for r in tenants.filter(F.col("shard").isin(list(SHARDS))).select("shard").distinct().collect()}
+    missing = [s for s in SHARDS if s not in found]
+    if missing:
+        raise ValueError(f"no tenants of shard(s) {missing}")
 
 
 class Tables:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterbook import jobs
+from meterbook.config import REPORTED_ACCOUNTS
 from meterbook.operators import history
 from meterbook.sources.sinks import read_partitioned, write_partitions
+from meterbook.sources.tables import require_shards
 from tables import table
 
 M = [dt.date(2025, m, 1) for m in (1, 2, 3, 4)]
@@ -112,3 +115,34 @@ def test_a_missing_shard_source_fails_the_read(spark, sf0001, tmp_path):
         read_sharded(spark, "device", {"us0": sf0001, "ap1": str(tmp_path / "missing")}).count()
     both = read_sharded(spark, "device", {"us0": sf0001, "ap1": sf0001})
     assert {r["shard"] for r in both.select("shard").distinct().collect()} == {"us0", "ap1"}
+
+
+def test_matrix_rerun_replaces_only_its_month(spark, tmp_path):
+    data = str(tmp_path / "data")
+
+    def total_costs(period, may, june):
+        lines = [
+            {"line_item_id": str(k), "usage_date": day, "linked_account": account, "record_type": "Usage", "service": "Amazon Simple Storage Service",
+             "usage_quantity": Decimal(1), "net_amortized_cost": Decimal(cost), "bill_loaded_at": dt.datetime(2025, 7, 2)}
+            for k, (day, cost) in enumerate([(dt.date(2025, 5, 9), may), (dt.date(2025, 6, 9), june)])
+        ]
+        past = [{"report": "account_cost_matrix", "period": m, "entity": account, "metric": "total_cost", "value": Decimal(7), "updated_at": dt.datetime(2025, 6, 1)}
+                for m in (dt.date(2025, 4, 1), dt.date(2025, 5, 1))]
+        table(spark, "billing_line_item", lines).write.mode("overwrite").parquet(f"{data}/billing_line_item.parquet")
+        table(spark, "report_history", past).write.mode("overwrite").parquet(f"{data}/report_history.parquet")
+        rows = jobs.account_cost_matrix(spark, data, period).filter(F.col("metric") == "total_cost").filter(F.col("linked_account") == account)
+        return {r["period"].month: int(r["value"]) for r in rows.collect()}
+
+    account = REPORTED_ACCOUNTS[0]
+    assert total_costs(dt.date(2025, 5, 1), 10, 20) == {4: 7, 5: 10}
+    assert total_costs(dt.date(2025, 6, 1), 11, 20) == {4: 7, 5: 10, 6: 20}
+    assert total_costs(dt.date(2025, 6, 1), 12, 30) == {4: 7, 5: 10, 6: 30}
+    wide = spark.read.parquet(f"{jobs.output_dir(spark, data, 'account_cost_matrix')}_wide/through=2025-06-01")
+    assert wide.columns == ["linked_account", "metric", "2025-04", "2025-05", "2025-06"]
+
+
+def test_a_shard_without_tenants_fails_the_scorecard(spark, tmp_path):
+    tenants = table(spark, "tenant", [{"shard": "us0"}])
+    with pytest.raises(ValueError, match="ap1"):
+        require_shards(tenants)
+    require_shards(tenants.unionByName(table(spark, "tenant", [{"shard": "ap1"}])))

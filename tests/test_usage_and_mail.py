@@ -185,3 +185,18 @@ def test_relanding_after_a_nearer_mail_arrives_keeps_one_report_per_month(spark,
         blobs.write.mode("overwrite").parquet(f"{data}/attachment_blob.parquet")
         landed = [(r["deployment"], r["anchor"], r["message_id"], r["report_date"]) for r in jobs.land_usage_reports(spark, data).collect()]
     assert landed == [("us0", dt.date(2025, 6, 1), "m2", dt.date(2025, 6, 2))]
+
+
+def test_reports_the_mailbox_no_longer_selects_do_not_count_as_landed(spark, tmp_path):
+    from meterbook import jobs
+
+    data = str(tmp_path / "data")
+    table(spark, "attachment_blob", []).write.parquet(f"{data}/attachment_blob.parquet")
+    # Made-up mails: the second is nearer to the month start and has no attachment.
+    m1 = _message("m1", "Cloud Weekly Report on 26 May 2025", dt.datetime(2025, 5, 26, 9), [_part(1, "r.csv", _b64("a\n1\n"))])
+    m2 = _message("m2", "Cloud Weekly Report on 2 Jun 2025", dt.datetime(2025, 6, 2, 9), [])
+    landed = []
+    for mails in ([m1], [m1, m2], [m1], []):
+        table(spark, "mail_message", mails).write.mode("overwrite").parquet(f"{data}/mail_message.parquet")
+        landed.append([r["message_id"] for r in jobs.land_usage_reports(spark, data).collect()])
+    assert landed == [["m1"], [], ["m1"], []]
