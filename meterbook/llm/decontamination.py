@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +47,25 @@ def _windows(texts: DataFrame, key: str, at: str) -> DataFrame:
     return rows.select(key, F.posexplode(F.transform(starts, lambda k: F.xxhash64(F.slice("hashes", k, WINDOW)))).alias(at, "window"))
 
 
+def held_words(item: list[str], doc: list[str], starts: list[int]) -> int:
+    """Count the words in matching windows whose values are filled in consistently.
+
+    ``item`` and ``doc`` are aligned lower-case words, ``starts`` the first words
+    of the matching windows.  A value of the item may stay as it is or be replaced
+    by one other value, the one that most often stands for it.  Windows around any
+    further value do not count.
+    """
+    met = sorted({k for start in starts for k in range(start, min(start + WINDOW, len(item)))})
+    changed = [k for k in met if item[k] != doc[k] and item[k] not in UNITS]
+    values = defaultdict(Counter)
+    for k in changed:
+        values[item[k]][doc[k]] += 1
+    usual = {value: others.most_common(1)[0][0] for value, others in values.items()}
+    wrong = {k for k in changed if doc[k] != usual[item[k]]}
+    windows = (range(start, min(start + WINDOW, len(item))) for start in starts)
+    return len({k for window in windows if wrong.isdisjoint(window) for k in window})
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5) -> DataFrame:
     """Find documents that hold at least ``least_cover`` of a benchmark item's words in place.
 
@@ -52,16 +75,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float
     hold nothing have no row.
 
     Windows of eight template words are joined by their hash.  Windows with the
-    same distance between document and item form one alignment, which counts if
-    its placeholders are filled consistently: one value of the item always
-    stands for one value of the document, and the other way round.
+    same distance between document and item form one alignment.  Of these, the
+    windows count whose placeholders are filled consistently (:func:`held_words`).
 
     Null texts hold nothing, rows without an id are not reported, and items of
     fewer than eight words are not searched for.  Repeated rows change nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
-    placeholders = [F.xxhash64(F.lit(k)) for k in ("<number>", "<name>", "<unit>")]
     wanted = _windows(items, "item_id", "item_at").distinct()
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
@@ -73,13 +94,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     both = aligned.join(docs.select("doc_id", words.alias("doc_words")), "doc_id").join(items.select("item_id", words.alias("item_words")), "item_id")
     first, last = F.get("at", F.lit(0)), F.get("at", F.size("at") - 1) + WINDOW
-    part = lambda c, start: F.slice(c, start + 1, last - first)
-    pairs = F.arrays_zip(part("item_words", first).alias("item"), part("doc_words", first + F.col("shift")).alias("doc"))
-    slots = F.filter(F.transform(pairs, lambda p: F.struct(F.lower(p["item"]).alias("item"), F.lower(p["doc"]).alias("doc"), template_hashes(F.array(p["item"]))[0].alias("kind"))), lambda p: p["kind"].isin(*placeholders))
-    values = lambda *names: F.size(F.array_distinct(F.transform(slots, lambda p: F.struct(*(p[n] for n in names)))))
-    consistent = (values("item", "doc") == values("item")) & (values("item", "doc") == values("doc"))
-    gaps = F.transform("at", lambda x, k: F.least(F.lit(WINDOW), F.coalesce(F.get("at", k + 1) - x, F.lit(WINDOW))))
-    covered = F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
-    kept = both.where(consistent).select("doc_id", "item_id", "shift", (covered / F.size("item_words")).alias("cover")).distinct()
+    part = lambda c, start: F.transform(F.slice(c, start + 1, last - first), F.lower)
+    both = both.select(
+        "doc_id", "item_id", "shift", F.size("item_words").alias("n_words"), F.transform("at", lambda x: x - first).alias("starts"),
+        part("item_words", first).alias("item"), part("doc_words", first + F.col("shift")).alias("doc"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [held_words(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("item", "doc", "starts")), strict=True)]
+            cover = [n / size for n, size in zip(held, batch.column("n_words").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "item_id", "shift")), pa.array(cover, pa.float64())], names=["doc_id", "item_id", "shift", "cover"])
+
+    kept = both.mapInArrow(judge, "doc_id long, item_id long, shift int, cover double").where("cover > 0").distinct()
     best = kept.groupBy("doc_id", "item_id").agg(F.least(F.sum("cover"), F.lit(1.0)).alias("cover"), F.max_by("shift", "cover").alias("first_word"))
     return best.where(F.col("cover") >= least_cover)

@@ -139,6 +139,14 @@ def test_benchmark_passages_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in benchmark_passages(table, benchmark).collect()) == [(0, 7, 40), (1, 7, 0)]
 
 
+def test_benchmark_passages_with_one_value_changed(spark):
+    item = "James writes a 3 page letter to 2 different friends every week and posts them in 2 weeks if each letter has 3 pages"
+    texts = [item.replace("to 2", "to 4"), item.replace("3", "2"), item.replace("to 2", "to 4").replace("in 2", "in 5")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.cover for r in benchmark_passages(table, spark.createDataFrame([(7, item)], "item_id long, text string"), 0.1).collect()}
+    assert found[0] == found[1] == 1 and 0.1 < found[2] < 1
+
+
 def test_repeated_passages_are_exact(docs):
     found = {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in repeated_passages(docs, 50).collect()}
     assert {(4, 80, 60, 5), (5, 70, 60, 4), (2, 0, 60, 0), (2, 61, 59, 0), (1, 0, 120, 0)} <= found
