@@ -24,27 +24,35 @@ def _is_number(word: Column) -> Column:
     return (word >= "0") & (word < ":")
 
 
-def template_hashes(words: Column) -> Column:
+def template_hashes(words: Column, names: bool = True) -> Column:
     """A hash for each word, with typed placeholders for numbers, units after numbers, and capitalised words.
 
-    Words in capitals throughout are read as ordinary words.
+    Words in capitals throughout are read as ordinary words; without ``names``, all
+    capitalised words are, so that the letter case makes no difference.
     """
     def one(word: Column, at: Column) -> Column:
         low = F.lower(word)
         name = (low != word) & ((F.upper(word) != word) | (F.length(word) == 1))
         unit = low.isin(*UNITS) & F.coalesce(_is_number(F.get(words, at - 1)), F.lit(False))
-        kind = F.when(_is_number(word), F.lit("<number>")).when(name, F.lit("<name>")).when(unit, F.lit("<unit>")).otherwise(low)
-        return F.xxhash64(kind)
+        kind = F.when(_is_number(word), F.lit("<number>"))
+        kind = kind.when(name, F.lit("<name>")) if names else kind
+        return F.xxhash64(kind.when(unit, F.lit("<unit>")).otherwise(low))
 
     return F.transform(words, one)
 
 
 def _windows(texts: DataFrame, key: str, at: str) -> DataFrame:
-    """Columns ``key``, the first word's number ``at``, and ``window`` for every run of WINDOW words of a text."""
-    rows = texts.select(key, F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
-    rows = rows.where(F.size("words") >= WINDOW).select(key, template_hashes(F.col("words")).alias("hashes"))
-    starts = F.sequence(F.lit(1), F.size("hashes") - WINDOW + 1)
-    return rows.select(key, F.posexplode(F.transform(starts, lambda k: F.xxhash64(F.slice("hashes", k, WINDOW)))).alias(at, "window"))
+    """Columns ``key``, the first word's number ``at``, and ``window`` for every run of WINDOW words of a text.
+
+    A run that holds names has two windows: with placeholders for them, and with the names in lower case.
+    """
+    rows = texts.select(key, F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words")).where(F.size("words") >= WINDOW)
+    rows = rows.select(key, template_hashes(F.col("words")).alias("named"), template_hashes(F.col("words"), names=False).alias("plain"))
+    starts = F.sequence(F.lit(1), F.size("plain") - WINDOW + 1)
+    run = lambda hashes, k: F.xxhash64(F.slice(hashes, k, WINDOW))
+    rows = rows.select(key, F.posexplode(F.transform(starts, lambda k: F.struct(run("named", k).alias("named"), run("plain", k).alias("plain")))).alias(at, "run"))
+    both = F.when(F.col("run.named") == F.col("run.plain"), F.array("run.plain")).otherwise(F.array("run.named", "run.plain"))
+    return rows.select(key, at, F.explode(both).alias("window"))
 
 
 def held_words(item: list[str], doc: list[str], starts: list[int]) -> int:
@@ -74,7 +82,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float
     document, by word number), one row per document and item; documents that
     hold nothing have no row.
 
-    Windows of eight template words are joined by their hash.  Windows with the
+    Windows of eight template words are joined by their hash, in any letter case.  Windows with the
     same distance between document and item form one alignment.  Of these, the
     windows count whose placeholders are filled consistently (:func:`held_words`).
 

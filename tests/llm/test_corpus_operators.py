@@ -147,6 +147,13 @@ def test_benchmark_passages_with_one_value_changed(spark):
     assert found[0] == found[1] == 1 and 0.1 < found[2] < 1
 
 
+def test_benchmark_passages_in_any_letter_case(spark):
+    item = "Weng and Tina sell Bread in Paris while Omar and Lucy buy Milk in Rome"
+    table = spark.createDataFrame(list(enumerate([item, item.lower(), item.upper()])), "doc_id long, text string")
+    found = benchmark_passages(table, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.cover for r in found} == {0: 1, 1: 1, 2: 1}
+
+
 def test_repeated_passages_are_exact(docs):
     found = {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in repeated_passages(docs, 50).collect()}
     assert {(4, 80, 60, 5), (5, 70, 60, 4), (2, 0, 60, 0), (2, 61, 59, 0), (1, 0, 120, 0)} <= found
