@@ -55,6 +55,22 @@ def _windows(texts: DataFrame, key: str, at: str) -> DataFrame:
     return rows.select(key, at, F.explode(both).alias("window"))
 
 
+def _short_runs(texts: DataFrame, key: str, at: str, sizes: list[int]) -> DataFrame:
+    """As :func:`_windows`, for runs of ``sizes`` words as they are, in lower case."""
+    rows = texts.select(key, F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower).alias("words")).where(F.size("words") > 0)
+    runs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.array(*(F.xxhash64(F.slice("words", k, n)) for n in sizes)))
+    return rows.select(key, F.posexplode(runs).alias(at, "runs")).select(key, at, F.explode("runs").alias("window"))
+
+
+def verbatim_run(item: list[str], doc: list[str]) -> int:
+    """The length of the longest run of equal words at equal places."""
+    longest = run = 0
+    for a, b in zip(item, doc, strict=False):
+        run = run + 1 if a == b else 0
+        longest = max(longest, run)
+    return longest
+
+
 def held_words(item: list[str], doc: list[str], starts: list[int]) -> int:
     """Count the words in matching windows whose values are filled in consistently.
 
@@ -74,8 +90,8 @@ def held_words(item: list[str], doc: list[str], starts: list[int]) -> int:
     return len({k for window in windows if wrong.isdisjoint(window) for k in window})
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5) -> DataFrame:
-    """Find documents that hold at least ``least_cover`` of a benchmark item's words in place.
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, verbatim_words: int = 30) -> DataFrame:
+    """Find documents that hold at least ``least_cover`` of a benchmark item's words in place, or ``verbatim_words`` of them in a row.
 
     Returns ``doc_id``, ``item_id``, ``cover`` (share of the item's words that
     lie in matching windows) and ``first_word`` (where the item starts in the
@@ -86,16 +102,23 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float
     same distance between document and item form one alignment.  Of these, the
     windows count whose placeholders are filled consistently (:func:`held_words`).
 
-    Null texts hold nothing, rows without an id are not reported, and items of
-    fewer than eight words are not searched for.  Repeated rows change nothing.
+    Items of fewer than eight words are searched for as a whole, with their own
+    names and numbers: with others they would be found in unrelated texts.
+
+    Null texts hold nothing, and rows without an id are not reported.  Repeated
+    rows change nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
-    wanted = _windows(items, "item_id", "item_at").distinct()
+    short = items.select("item_id", F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower).alias("words")).where(F.size("words").between(1, WINDOW - 1))
+    sizes = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())  # at most seven
+    wanted = _windows(items, "item_id", "item_at").unionByName(short.select("item_id", F.lit(0).alias("item_at"), F.xxhash64("words").alias("window"))).distinct()
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
 
-    met = _windows(docs, "doc_id", "doc_at").join(wanted, "window")
+    windows = _windows(docs, "doc_id", "doc_at")
+    windows = windows.unionByName(_short_runs(docs, "doc_id", "doc_at", sizes)) if sizes else windows
+    met = windows.join(wanted, "window")
     aligned = met.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(F.array_sort(F.collect_set("item_at")).alias("at"))  # at most one for each word of the item
 
     # Only documents with a match are read again, for the words behind the placeholders.
@@ -109,10 +132,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [held_words(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("item", "doc", "starts")), strict=True)]
-            cover = [n / size for n, size in zip(held, batch.column("n_words").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "item_id", "shift")), pa.array(cover, pa.float64())], names=["doc_id", "item_id", "shift", "cover"])
-
-    kept = both.mapInArrow(judge, "doc_id long, item_id long, shift int, cover double").where("cover > 0").distinct()
-    best = kept.groupBy("doc_id", "item_id").agg(F.least(F.sum("cover"), F.lit(1.0)).alias("cover"), F.max_by("shift", "cover").alias("first_word"))
-    return best.where(F.col("cover") >= least_cover)
+            item, doc, starts, sizes = (batch.column(c).to_pylist() for c in ("item", "doc", "starts", "n_words"))
+            cover = [held_words(*row) / size for *row, size in zip(item, doc, starts, sizes, strict=True)]
+            found = [pa.array(cover, pa.float64()), pa.array(map(verbatim_run, item, doc), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "item_id", "shift")), *found], names=["doc_id", "item_id", "shift", "cover", "run"])
+
+    kept = both.mapInArrow(judge, "doc_id long, item_id long, shift int, cover double, run int").where("cover > 0").distinct()
+    best = kept.groupBy("doc_id", "item_id").agg(F.least(F.sum("cover"), F.lit(1.0)).alias("cover"), F.max_by("shift", "cover").alias("first_word"), F.max("run").alias("run"))
+    return best.where((F.col("cover") >= least_cover) | (F.col("run") >= verbatim_words)).drop("run")

@@ -154,6 +154,15 @@ def test_benchmark_passages_in_any_letter_case(spark):
     assert {r.doc_id: r.cover for r in found} == {0: 1, 1: 1, 2: 1}
 
 
+def test_benchmark_passages_of_long_and_short_items(spark):
+    long = words(30, 300)
+    part = " ".join(long.split(" ")[100:160])
+    table = spark.createDataFrame([(0, f"{words(31, 50)} {part} {words(32, 50)}"), (1, "He asked: who wrote the Iliad?"), (2, "Who wrote the Aeneid")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, long), (8, "Who wrote the Iliad?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word): r.cover for r in benchmark_passages(table, benchmark).collect()}
+    assert found == {(0, 7, -50): 0.2, (1, 8, 2): 1}
+
+
 def test_repeated_passages_are_exact(docs):
     found = {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in repeated_passages(docs, 50).collect()}
     assert {(4, 80, 60, 5), (5, 70, 60, 4), (2, 0, 60, 0), (2, 61, 59, 0), (1, 0, 120, 0)} <= found
