@@ -14,6 +14,11 @@ from meterbook.llm.workspace import Workspace
 
 #: A suffix is kept where its first GRAM words hash lowest among SPREAD neighbouring positions.
 GRAM, SPREAD = 8, 16
+#: Up to this many documents are picked from the texts by a broadcast instead of a shuffle of all texts.
+BROADCAST_DOCUMENTS = 2_000_000
+#: Rows that a comparison holds before it passes them on.
+BATCH_ROWS = 1 << 17
+_COMPARED = "doc_id long, first_word long, n_words long, other_id long, other_first_word long, window long, open boolean"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -54,6 +59,60 @@ def common_runs(a: np.ndarray, b: np.ndarray, shift: int, least: int) -> list[tu
     return [(int(x) + start, int(y - x)) for x, y in edges if y - x >= least]
 
 
+def windows_around(hashes: np.ndarray, places: list[int], passages: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, hash and openness of the ``length``-word windows that hold a suffix's prefix.
+
+    ``places`` are the first words of the suffixes.  A window is open if it lies in none of ``passages``.
+    """
+    runs = _runs(hashes, length)
+    starts = np.unique(np.subtract.outer(np.array(places, np.int64), np.arange(SPREAD)))
+    starts = starts[(starts >= 0) & (starts < len(runs))]
+    still_open = np.ones(len(runs), bool)
+    for first, n in passages:
+        still_open[first : first + n - length + 1] = False
+    return starts, runs[starts].view(np.int64), still_open[starts]
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """The passages that pairs of documents share, and the windows around the suffixes ``places`` of the first.
+
+    Rows of passages have no ``window``; rows of windows have no other document.
+    """
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(c.split(" ")[0], pa.bool_() if c.endswith("boolean") else pa.int64()) for c in _COMPARED.split(", ")])
+        for batch in batches:
+            parts, n_rows = [], 0
+            for doc, other, shifts, places, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other_id", "shifts", "places", "text", "other_text")), strict=True):
+                x, y = word_hashes(a), word_hashes(b)
+                rows = [(at, n, at - s) for s in shifts for at, n in common_runs(x, y, s, least)]
+                if rows:
+                    first, n, there = zip(*rows, strict=True)
+                    parts.append(pa.table([[doc] * len(rows), first, n, [other] * len(rows), there, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.bool_())], schema=schema))
+                if places:
+                    starts, windows, still_open = windows_around(x, places, [row[:2] for row in rows], least)
+                    none = pa.nulls(len(starts), pa.int64())
+                    parts.append(pa.table([np.full(len(starts), doc), starts, none, none, none, windows, still_open], schema=schema))
+                n_rows += len(parts[-1]) if parts else 0
+                if n_rows > BATCH_ROWS:
+                    yield from pa.concat_tables(parts).combine_chunks().to_batches()
+                    parts, n_rows = [], 0
+            if parts:
+                yield from pa.concat_tables(parts).combine_chunks().to_batches()
+
+    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
+    return both.select("doc_id", "other_id", "shifts", "places", "text", "other_text").mapInArrow(extend, _COMPARED)
+
+
+def _neighbours(places: DataFrame, key: str, seeking: DataFrame) -> DataFrame:
+    """Pair each row of ``seeking`` with the first document that has its ``key`` in ``places``, that one with the last."""
+    place = F.struct("doc_id", "at")
+    ends = places.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id < last.doc_id")
+    other = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("last")).otherwise(F.col("first"))
+    met = seeking.join(ends, key).select("doc_id", "at", other.alias("other"))
+    return met.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(  # bounded by the text's length
+        F.collect_set(F.col("at") - F.col("other.at")).alias("shifts"), F.collect_set("at").alias("places"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Find passages of ``least_words`` words or more that another document repeats.
 
@@ -66,7 +125,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     prefix lies within the passage.  Suffixes with equal prefixes are neighbours
     in sorted order; each is compared with the first document among them (that
     one with the last), and the match is extended to both sides over the texts.
-    So the number of comparisons grows with the documents, not with their pairs.
+    That document may share the prefix but not ``least_words`` words.  So windows of
+    ``least_words`` words around these suffixes that no match covers are grouped and
+    compared in the same way: every repeated window lies in a passage returned.
+    The number of comparisons grows with the documents, not with their pairs.
     """
     if least_words < GRAM + SPREAD:
         raise ValueError(f"least_words must be at least {GRAM + SPREAD}")
@@ -81,23 +143,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(at.astype(np.int32)), pa.array(keys.astype(np.uint64).view(np.int64))], names=["doc_id", "at", "prefix"])
 
     suffixes = work.save(texts.mapInArrow(select, "doc_id long, at int, prefix long"), "suffixes")
-    place = F.struct("doc_id", "at")
-    ends = suffixes.groupBy("prefix").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id < last.doc_id")
-    other = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("last")).otherwise(F.col("first"))
-    met = suffixes.join(ends, "prefix").select("doc_id", "at", other.alias("other"))
-    met = met.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(F.collect_set(F.col("at") - F.col("other.at")).alias("shifts"))  # bounded by the text's length
-    met = work.save(met, "neighbours")
+    met = work.save(_neighbours(suffixes, "prefix", suffixes), "neighbours")
     work.drop("suffixes")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, other, shifts, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other_id", "shifts", "text", "other_text")), strict=True):
-                x, y = word_hashes(a), word_hashes(b)
-                rows += [(doc, at, n, other, at - s) for s in shifts for at, n in common_runs(x, y, s, least_words)]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "first_word", "n_words", "other_id", "other_first_word"])
-
-    both = met.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
-    both = both.select("doc_id", "other_id", "shifts", "text", "other_text")
-    return both.mapInArrow(extend, "doc_id long, first_word long, n_words long, other_id long, other_first_word long").distinct()
+    compared = work.save(_compare(met, texts, least_words), "compared")
+
+    windows = compared.where("window is not null").select("doc_id", F.col("first_word").alias("at"), "window", "open")
+    left = work.save(_neighbours(windows, "window", windows.where("open")).withColumn("places", F.array().cast("array<long>")), "left")
+    ids = left.select("doc_id").unionByName(left.select(F.col("other_id").alias("doc_id"))).distinct()
+    few = F.broadcast(ids) if ids.count() <= BROADCAST_DOCUMENTS else ids
+    found = compared.where("window is null").unionByName(_compare(left, texts.join(few, "doc_id", "left_semi"), least_words))
+    return found.select("doc_id", "first_word", "n_words", "other_id", "other_first_word").distinct()

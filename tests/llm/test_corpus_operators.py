@@ -169,6 +169,13 @@ def test_repeated_passages_are_exact(docs):
     assert {r[0] for r in found} == {0, 1, 2, 4, 5}
 
 
+def test_repeated_passages_behind_a_shorter_common_lead(spark):
+    lead, more = words(40, 42), words(41, 30)
+    texts = [f"{lead} {words(42, 60)}", f"{lead} {more} {words(43, 60)}", f"{lead} {more} {words(44, 60)}", f"{lead} {words(45, 60)}"]
+    found = {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {(1, 0, 72, 2), (2, 0, 72, 1)}
+
+
 def test_licence_notices(spark, docs):
     notices = spark.createDataFrame([(20, "Some text.\nReleased under the MIT License."), (21, "the license"), (22, None)], "doc_id long, text string")
     table = docs.select("doc_id", "text").unionByName(notices)
