@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,32 +60,39 @@ def _short_runs(texts: DataFrame, key: str, at: str, sizes: list[int]) -> DataFr
     return rows.select(key, F.posexplode(runs).alias(at, "runs")).select(key, at, F.explode("runs").alias("window"))
 
 
-def verbatim_run(item: list[str], doc: list[str]) -> int:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def verbatim_run(item: Column, doc: Column) -> Column:
     """The length of the longest run of equal words at equal places."""
-    longest = run = 0
-    for a, b in zip(item, doc, strict=False):
-        run = run + 1 if a == b else 0
-        longest = max(longest, run)
-    return longest
+    places = F.sequence(F.lit(0), F.size(item) - 1)
+    breaks = F.concat(F.array(F.lit(-1)), F.filter(places, lambda k: ~F.get(item, k).eqNullSafe(F.get(doc, k))), F.array(F.size(item)))
+    return _once(breaks, lambda b: F.array_max(F.transform(b, lambda x, k: F.coalesce(F.get(b, k + 1) - x - 1, F.lit(0)))))
 
 
-def held_words(item: list[str], doc: list[str], starts: list[int]) -> int:
+def held_words(item: Column, doc: Column, starts: Column) -> Column:
     """Count the words in matching windows whose values are filled in consistently.
 
     ``item`` and ``doc`` are aligned lower-case words, ``starts`` the first words
-    of the matching windows.  A value of the item may stay as it is or be replaced
-    by one other value, the one that most often stands for it.  Windows around any
-    further value do not count.
+    of the matching windows in order.  A value of the item may stay as it is or be
+    replaced by one other value, the one that most often stands for it.  Windows
+    around any further value do not count.
     """
-    met = sorted({k for start in starts for k in range(start, min(start + WINDOW, len(item)))})
-    changed = [k for k in met if item[k] != doc[k] and item[k] not in UNITS]
-    values = defaultdict(Counter)
-    for k in changed:
-        values[item[k]][doc[k]] += 1
-    usual = {value: others.most_common(1)[0][0] for value, others in values.items()}
-    wrong = {k for k in changed if doc[k] != usual[item[k]]}
-    windows = (range(start, min(start + WINDOW, len(item))) for start in starts)
-    return len({k for window in windows if wrong.isdisjoint(window) for k in window})
+    within = lambda k, start: (k >= start) & (k < start + WINDOW)
+    places = F.filter(F.sequence(F.lit(0), F.size(item) - 1), lambda k: (F.get(item, k) != F.get(doc, k)) & ~F.get(item, k).isin(*UNITS) & F.exists(starts, lambda s: within(k, s)))
+    changed = F.transform(places, lambda k: F.struct(k.alias("at"), F.get(item, k).alias("old"), F.get(doc, k).alias("new")))
+
+    def rank(all_changed: Column, c: Column) -> Column:
+        same = F.filter(all_changed, lambda o: (o["old"] == c["old"]) & (o["new"] == c["new"]))
+        return _once(same, lambda s: F.struct(F.size(s), -s[0]["at"]))
+
+    ranked = _once(changed, lambda all_changed: F.transform(all_changed, lambda c: F.struct(c["at"].alias("at"), c["old"].alias("old"), rank(all_changed, c).alias("rank"))))
+    wrong = _once(ranked, lambda r: F.filter(r, lambda c: F.exists(r, lambda o: (o["old"] == c["old"]) & (o["rank"] > c["rank"]))))
+    good = _once(wrong, lambda w: F.filter(starts, lambda s: ~F.exists(w, lambda c: within(c["at"], s))))
+    width = F.least(F.lit(WINDOW), F.size(item))
+    return _once(good, lambda g: F.aggregate(F.transform(g, lambda x, k: F.least(width, F.coalesce(F.get(g, k + 1) - x, width))), F.lit(0), lambda total, n: total + n))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5, verbatim_words: int = 30) -> DataFrame:
@@ -126,17 +131,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_cover: float
     both = aligned.join(docs.select("doc_id", words.alias("doc_words")), "doc_id").join(items.select("item_id", words.alias("item_words")), "item_id")
     first, last = F.get("at", F.lit(0)), F.get("at", F.size("at") - 1) + WINDOW
     part = lambda c, start: F.transform(F.slice(c, start + 1, last - first), F.lower)
-    both = both.select(
-        "doc_id", "item_id", "shift", F.size("item_words").alias("n_words"), F.transform("at", lambda x: x - first).alias("starts"),
-        part("item_words", first).alias("item"), part("doc_words", first + F.col("shift")).alias("doc"))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            item, doc, starts, sizes = (batch.column(c).to_pylist() for c in ("item", "doc", "starts", "n_words"))
-            cover = [held_words(*row) / size for *row, size in zip(item, doc, starts, sizes, strict=True)]
-            found = [pa.array(cover, pa.float64()), pa.array(map(verbatim_run, item, doc), pa.int32())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "item_id", "shift")), *found], names=["doc_id", "item_id", "shift", "cover", "run"])
-
-    kept = both.mapInArrow(judge, "doc_id long, item_id long, shift int, cover double, run int").where("cover > 0").distinct()
+    # Generated columns are computed once; projections would repeat the slices for each word.
+    both = both.select("doc_id", "item_id", "shift", F.inline(F.array(F.struct(
+        F.size("item_words").alias("n_words"), F.transform("at", lambda x: x - first).alias("starts"),
+        part("item_words", first).alias("item"), part("doc_words", first + F.col("shift")).alias("doc")))))
+    item, doc = F.col("item"), F.col("doc")
+    kept = both.select("doc_id", "item_id", "shift", F.inline(F.array(F.struct(
+        (held_words(item, doc, F.col("starts")) / F.col("n_words")).alias("cover"), verbatim_run(item, doc).alias("run"))))).where("cover > 0").distinct()
     best = kept.groupBy("doc_id", "item_id").agg(F.least(F.sum("cover"), F.lit(1.0)).alias("cover"), F.max_by("shift", "cover").alias("first_word"), F.max("run").alias("run"))
     return best.where((F.col("cover") >= least_cover) | (F.col("run") >= verbatim_words)).drop("run")
