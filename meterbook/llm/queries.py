@@ -15,6 +15,7 @@ from meterbook.llm.mixing import Mixture
 from meterbook.llm.near_duplicates import near_duplicates
 from meterbook.llm.quality import fit_quality, score_quality
 from meterbook.llm.sharding import shard_documents
+from meterbook.llm.token_alignment import alignment_weights, read_tokenizers
 from meterbook.llm.warc import payload_digest, read_archives, write_archives
 from meterbook.llm.workspace import Workspace
 
@@ -96,3 +97,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, by family."""
     docs = _table(spark, folder, "documents")
     return licences.licence_notices(docs, licences.fit_licences(docs))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document, and how common its links are."""
+    return alignment_weights(_table(spark, folder, "documents"), read_tokenizers())
