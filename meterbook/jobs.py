@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,11 +374,12 @@ def gov_ledger(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_date: dt.d
 
 
 def _publish_matrix(spark, data_dir: str, name: str, long: DataFrame, schema: str, row_keys: list[str], period: dt.date) -> DataFrame:
-    """Publish a cost matrix through ``period`` and return its long form, read back.
+    """Publish a cost matrix through ``period`` and return its long form: the history as it is now, and the new month.
 
-    The month itself is replaced; earlier months are written only if they are
-    not stored yet.  Beside the long form, ``<name>_wide`` holds one column per
-    month-end, oldest first, in a partition for each last month.
+    In the published table the month itself is replaced; earlier months are written
+    only if they are not stored yet, so a later correction of the history does not
+    change a published column.  Beside the long form, ``<name>_wide`` holds one column
+    per month-end, oldest first, in a partition for each last month.
     """
     path = output_dir(spark, data_dir, name)
     with staged(spark, long, path) as cells:
@@ -386,10 +388,10 @@ def _publish_matrix(spark, data_dir: str, name: str, long: DataFrame, schema: st
         stored = read_partitioned(spark, path, schema).select("period").distinct().collect() if path_exists(spark, path) else []
         kept = {r["period"] for r in stored} - {period}
         write_partitions(cells.filter(F.col("period").isin([m for m in months if m not in kept])), path, ["period"])
-    published = read_partitioned(spark, path, schema).filter(F.col("period").isin(months)).select(*long.columns)
-    wide = ledgers.matrix_wide(published, row_keys, months).withColumn("through", F.lit(period))
+    published = read_partitioned(spark, path, schema).select(*long.columns)
+    wide = ledgers.matrix_wide(published.filter(F.col("period").isin(months)), row_keys, months).withColumn("through", F.lit(period))
     write_partitions(wide, f"{path}_wide", ["through"])
-    return published
+    return long.filter(F.col("period") < F.lit(period)).unionByName(published.filter(F.col("period") == F.lit(period)))
 
 
 def gov_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
@@ -408,6 +410,27 @@ def account_cost_matrix(spark, data_dir, period: dt.date = DEFAULT_PERIOD) -> Da
     return _publish_matrix(spark, data_dir, "account_cost_matrix", long, schema, ["linked_account", "metric"], period)
 
 
+def catch_up_close(spark, data_dir, end: dt.date = DEFAULT_PERIOD, published: str | None = None) -> DataFrame:
+    """Close every month that the ledgers and cost matrices still miss, and return the new cells.
+
+    ``published`` is the table of closed months that the run continues; a run on top of
+    a finished one closes nothing.  Without it, closing starts anew from the report history.
+    """
+    from meterbook.plans.catch_up import catch_up_close as close
+
+    t = _t(spark, data_dir)
+    path = published or f"{output_dir(spark, data_dir, 'catch_up_close')}/{uuid.uuid4().hex}/closed"
+    return close(spark, t.usage_report_row, t.billing_line_item, t.report_history, path, end)
+
+
+def published_billing_true_up(spark, data_dir) -> DataFrame:
+    """Every published billing figure beside what current billing lines give for its month."""
+    from meterbook.plans.true_up import published_billing_true_up as true_up
+
+    t = _t(spark, data_dir)
+    return true_up(t.billing_line_item, t.report_history)
+
+
 def align_period_metrics(spark, data_dir) -> DataFrame:
     """Per month: usage totals beside storage usage and total costs."""
     t = _t(spark, data_dir)
@@ -485,10 +508,10 @@ def monthly_cogs_close(spark, data_dir, period: dt.date = DEFAULT_PERIOD, run_da
     t = _t(spark, data_dir)
     landed = land_usage_reports(spark, data_dir)
     path = output_dir(spark, data_dir, "report_history")
-    # De-duplicate billing once; every report region reads the month's current lines from the staged copy.
-    month_lines = billing.current_lines(t.billing_line_item).filter(F.col("period") == F.lit(period))
-    with staged(spark, month_lines, path) as lines:
-        cells = close(t.mail_message, t.attachment_blob, t.billing_line_item, t.report_history, period, run_date, landed, lines)
+    # Add billing up once; every report region reads the month's figures from the staged copy.
+    month = ledgers.report_figures(billing.month_lines(t.billing_line_item, [period]))
+    with staged(spark, month, path) as figures:
+        cells = close(t.mail_message, t.attachment_blob, t.billing_line_item, t.report_history, period, run_date, landed, figures)
         write_partitions(cells.repartition("report"), path, ["report", "period"])
     reports = ["public_ledger", "gov_ledger", "gov_cost_matrix", "account_cost_matrix"]
     return (

@@ -9,6 +9,7 @@ breakdown computes every bucket in one aggregation pass with conditional sums.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ from meterbook.config import (
     BillingScope,
     CostBreakdown,
 )
-from meterbook.functions.columns import SUM_TYPE, month_start, sum_or_zero, utc_midnight
+from meterbook.functions.columns import SUM_TYPE, lit_date, month_start, sum_or_zero, utc_midnight
 
 BILLING_COLUMNS = (
     "line_item_id",
@@ -61,6 +62,36 @@ def current_lines(items: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
+def month_lines(items: DataFrame, periods: Sequence[dt.date], columns: Sequence[str] | None = None) -> DataFrame:
+    """The current lines of some months, as ``current_lines`` gives them, read from those months.
+
+    Only rows dated in the months are read whole and de-duplicated; the filter
+    reaches the scan.  A restatement may have moved a line to another month since,
+    so the other months are asked, by line id and load time alone, for later versions.
+    """
+    months = sorted(set(periods))
+    if not months:
+        return current_lines(items, columns).limit(0)
+    # Months in a row are one range, so that a long list stays a short filter.
+    inside = None
+    while months:
+        first, after = months[0], next_month(months.pop(0))
+        while months and months[0] == after:
+            after = next_month(months.pop(0))
+        dated = (F.col("usage_date") >= lit_date(first)) & (F.col("usage_date") < lit_date(after))
+        inside = dated if inside is None else inside | dated
+    found = current_lines(items.filter(inside), columns)
+    versions = items.filter(inside).groupBy("line_item_id").agg(F.max("bill_loaded_at").alias("_here"))
+    elsewhere = items.filter(F.coalesce(~inside, F.lit(True))).select("line_item_id", F.col("bill_loaded_at").alias("_elsewhere"))
+    moved = versions.join(elsewhere, "line_item_id").filter(F.col("_elsewhere") > F.col("_here")).select("line_item_id").distinct()
+    return found.join(moved, "line_item_id", "left_anti")
+
+
+def next_month(period: dt.date) -> dt.date:
+    """The first day of the month after ``period``'s."""
+    return dt.date(period.year + period.month // 12, period.month % 12 + 1, 1)
+
+
 def scope_filter(scope: BillingScope) -> Column:
     """Boolean column: the line is inside the scope.
 
@@ -182,28 +213,33 @@ def account_cost(items: DataFrame, breakdown: CostBreakdown = ACCOUNT_COST, line
     """
     scope = breakdown.scope
     lines = lines if lines is not None else current_lines(items, _scope_columns(scope))
-    cost = F.coalesce(F.col("net_amortized_cost"), F.lit(0))
-    in_scope = scope_filter(scope)
-    metrics = [("total_cost", None)] + list(breakdown.buckets)
-    aggs = []
-    for i, account in enumerate(scope.accounts):
-        is_account = in_scope & (F.col("linked_account") == F.lit(account))
-        for name, service in metrics:
-            cond = is_account if service is None else is_account & (F.col("service") == F.lit(service))
-            aggs.append(sum_or_zero(F.when(cond, cost)).alias(f"a{i}_{name}"))
-    wide = lines.groupBy("period").agg(*aggs)
+    amounts = account_amounts(breakdown)
+    wide = lines.groupBy("period").agg(*[sum_or_zero(amount).alias("/".join(cell)) for cell, amount in amounts.items()])
+    return account_rows(wide, breakdown)
+
+
+def account_rows(wide: DataFrame, breakdown: CostBreakdown = ACCOUNT_COST) -> DataFrame:
+    """One row per account and period from per-period columns named ``<account>/<metric>``."""
+    metrics = ["total_cost", *(name for name, _ in breakdown.buckets)]
     rows = F.array(
         *[
-            F.struct(
-                F.lit(account).alias("linked_account"),
-                *[F.col(f"a{i}_{name}").alias(name) for name, _ in metrics],
-            )
-            for i, account in enumerate(scope.accounts)
+            F.struct(F.lit(account).alias("linked_account"), *[F.col(f"{account}/{name}").alias(name) for name in metrics])
+            for account in breakdown.scope.accounts
         ]
     )
-    return wide.select("period", F.inline(rows)).select(
-        "linked_account", "period", *[name for name, _ in metrics]
-    )
+    return wide.select("period", F.inline(rows)).select("linked_account", "period", *metrics)
+
+
+def account_amounts(breakdown: CostBreakdown = ACCOUNT_COST) -> dict[tuple[str, str], Column]:
+    """Per reported account and cost metric, what a line adds to it; null when nothing."""
+    cost = F.coalesce(F.col("net_amortized_cost"), F.lit(0))
+    amounts = {}
+    for account in breakdown.scope.accounts:
+        is_account = scope_filter(breakdown.scope) & (F.col("linked_account") == F.lit(account))
+        amounts[account, "total_cost"] = F.when(is_account, cost)
+        for name, service in breakdown.buckets:
+            amounts[account, name] = F.when(is_account & (F.col("service") == F.lit(service)), cost)
+    return amounts
 
 
 def monthly_service_cost(items: DataFrame, exclude_record_types: Sequence[str] = ("Credit", "Refund")) -> DataFrame:

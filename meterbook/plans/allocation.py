@@ -25,9 +25,8 @@ def tenant_storage_cost_share(
     """Per tenant: backed-up GiB, its share of all tenants' bytes, and that share of the month's S3 cost."""
     per_tenant = tenant_workload_bytes(devices, resources, stats).groupBy("shard", "customerid").agg(F.sum("bytes").alias("bytes"))
     total_bytes = per_tenant.agg(F.sum("bytes")).scalar()
-    s3_cost = (
-        billing.public_cost(items).filter(F.col("period") == lit_date(period)).agg(F.coalesce(F.sum("s3_cost"), F.lit(0))).scalar()
-    )
+    costs = billing.public_cost(items, billing.month_lines(items, [period]))
+    s3_cost = costs.agg(F.coalesce(F.sum("s3_cost"), F.lit(0))).scalar()
     share = F.when(total_bytes > 0, F.col("bytes").cast("double") / total_bytes.cast("double")).otherwise(F.lit(0.0))
     allocated = F.when(
         total_bytes > 0,

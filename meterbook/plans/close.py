@@ -1,7 +1,7 @@
 """The monthly close: land the mailed reports, total usage, cost five billing scopes
 and extend the four published report regions by one period.
 
-The billing lines are de-duplicated once and shared by every scope; the usage
+The billing lines are read and added up once for every scope; the usage
 totals come from the reports landed from the mailbox.  The result is the new
 period's cells in the long report-history form, written as one partition per
 (report, period) so a rerun replaces exactly what it wrote.
@@ -10,6 +10,8 @@ period's cells in the long report-history form, written as one partition per
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,15 +75,51 @@ def usage_from_landed(landed: DataFrame, parsed: DataFrame | None = None) -> Dat
     )
 
 
-def _cells(df: DataFrame, report: str, entity, metrics) -> DataFrame:
+REPORTS = ("public_ledger", "gov_ledger", "gov_cost_matrix", "account_cost_matrix")
+
+
+def _cells(df: DataFrame, report: str, labels: Sequence[str]) -> DataFrame:
+    """A ledger row as one cell for each of its figures; ``labels`` are its other columns."""
+    figures = [c for c in df.columns if c not in labels]
     return df.select(
         F.lit(report).alias("report"),
         "period",
-        entity.alias("entity"),
-        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(28,6)").alias("value")) for m in metrics])),
+        F.lit(None).cast("string").alias("entity"),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast(SUM_TYPE).alias("value")) for m in figures])),
     )
 
 
+def report_cells(
+    items: DataFrame,
+    history: DataFrame,
+    period: dt.date,
+    figures: DataFrame,
+    public_usage: DataFrame,
+    gov_usage: DataFrame,
+    reports: Sequence[str] = REPORTS,
+    run_date: dt.date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """One month's cells of the given reports: (report, period, entity, metric, value).
+
+    ``figures`` and the usages are per-period billing and usage figures of any months;
+    ``history`` holds the cells that hand-kept figures are carried from.
+    """
+    month = F.col("period") == lit_date(period)
+    parts = {
+        "public_ledger": lambda: _cells(ledgers.public_ledger(None, items, history, period, figures, public_usage), "public_ledger", ("period", "label")),
+        "gov_ledger": lambda: _cells(
+            ledgers.gov_ledger(None, items, history, period, run_date, figures, gov_usage), "gov_ledger", ("period", "month_end", "run_date")
+        ),
+        "gov_cost_matrix": lambda: ledgers.gov_cost_matrix(None, items, history, period, figures, gov_usage).filter(month).select(
+            F.lit("gov_cost_matrix").alias("report"), "period", F.lit(None).cast("string").alias("entity"), "metric", "value"
+        ),
+        "account_cost_matrix": lambda: ledgers.account_cost_matrix(items, history, period, figures).filter(month).select(
+            F.lit("account_cost_matrix").alias("report"), "period", F.col("linked_account").alias("entity"), "metric", "value"
+        ),
+    }
+    return reduce(DataFrame.unionByName, [parts[report]() for report in reports])
+
+
 def monthly_cogs_close(
     messages: DataFrame,
     blobs: DataFrame,
@@ -90,30 +128,17 @@ def monthly_cogs_close(
     period: dt.date = DEFAULT_PERIOD,
     run_date: dt.date = DEFAULT_RUN_DATE,
     landed: DataFrame | None = None,
-    lines: DataFrame | None = None,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The new period's cells of the public ledger, government ledger and both cost matrices.
 
-    ``lines`` may hold the current billing lines (at least those of ``period``),
-    de-duplicated once and shared by every report region.
+    ``figures`` may hold the month's billing figures, computed once and shared by
+    every report region.
     """
     landed = landed if landed is not None else mail.land_reports(messages, blobs)
     usage = usage_from_landed(landed).filter(F.col("period") == lit_date(period))
     public_usage = usage.filter(F.col("scope") == F.lit("public")).drop("scope", "reports")
     gov_usage = usage.filter(F.col("scope") == F.lit("gov")).drop("scope", "reports")
-    lines = lines if lines is not None else billing.current_lines(items)
-    public = ledgers.public_ledger(None, items, history, period, lines, public_usage)
-    gov = ledgers.gov_ledger(None, items, history, period, run_date, lines, gov_usage)
-    gov_matrix = ledgers.gov_cost_matrix(None, items, history, period, lines, gov_usage).filter(
-        F.col("period") == lit_date(period)
-    )
-    account_matrix = ledgers.account_cost_matrix(items, history, period, lines).filter(F.col("period") == lit_date(period))
-    public_cells = _cells(public, "public_ledger", F.lit(None).cast("string"), [c for c in public.columns if c not in ("period", "label")])
-    gov_cells = _cells(gov, "gov_ledger", F.lit(None).cast("string"), [c for c in gov.columns if c not in ("period", "month_end", "run_date")])
-    matrix_cells = gov_matrix.select(
-        F.lit("gov_cost_matrix").alias("report"), "period", F.lit(None).cast("string").alias("entity"), "metric", F.col("value").cast("decimal(28,6)")
-    )
-    account_cells = account_matrix.select(
-        F.lit("account_cost_matrix").alias("report"), "period", F.col("linked_account").alias("entity"), "metric", F.col("value").cast("decimal(28,6)")
-    )
-    return public_cells.unionByName(gov_cells).unionByName(matrix_cells).unionByName(account_cells)
+    figures = figures if figures is not None else ledgers.report_figures(billing.month_lines(items, [period]))
+    cells = report_cells(items, history, period, figures, public_usage, gov_usage, run_date=run_date)
+    return cells.withColumn("value", F.col("value").cast("decimal(28,6)"))

@@ -8,7 +8,7 @@ every scope); usage figures come from the report files chosen for the month.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +37,14 @@ from meterbook.operators.usage import months, period_usage
 USAGE_VALUES = ("licensed_users", "active_users", "storage_used_gb", "s3_usage_gb")
 
 
-def period_billing_figures(lines: DataFrame) -> DataFrame:
+def period_billing_figures(lines: DataFrame, amounts: Mapping[str, Column] | None = None) -> DataFrame:
     """Per period: standard and archive storage usage (positive tag groups added) and every cost bucket.
 
     One pass over current lines: group by (period, tag) with conditional sums
     for every scope, then by period.  Storage usage keeps only tag groups
     whose sum is above 0, as the per-group figures do; a period without a
-    positive group gets a null storage figure.
+    positive group gets a null storage figure.  ``amounts`` names further sums
+    that the same pass takes, each of what a line adds to it.
     """
     tag = billing.tag_value(ARCHIVE_STORAGE.tag_key)
     cost = F.coalesce(F.col("net_amortized_cost"), F.lit(0))
@@ -62,6 +63,9 @@ def period_billing_figures(lines: DataFrame) -> DataFrame:
         for name, service in breakdown.buckets:
             aggs.append(F.sum(F.when(in_scope & (F.col("service") == F.lit(service)), cost)).alias(f"{prefix}_{name}"))
             cost_cols.append(f"{prefix}_{name}")
+    for name, amount in (amounts or {}).items():
+        aggs.append(F.sum(amount).alias(name))
+        cost_cols.append(name)
     per_tag = lines.groupBy("period", tag.alias("tag_value")).agg(*aggs)
     return per_tag.groupBy("period").agg(
         F.sum(F.when(F.col("std") > 0, F.col("std"))).cast(SUM_TYPE).alias("standard_storage_usage"),
@@ -101,10 +105,14 @@ PUBLIC_BILLING = ("standard_storage_usage", "archive_storage_usage", "public_tot
 GOV_BILLING = ("gov_total_cost", "gov_s3_cost", "gov_dynamodb_cost", "gov_ec2_cost", "gov_rds_cost")
 
 
-def _period_pieces(usage: DataFrame, lines: DataFrame, period: dt.date, billing_columns: Sequence[str]) -> list[DataFrame]:
+def report_figures(lines: DataFrame) -> DataFrame:
+    """Per period, every billing figure that a ledger or cost matrix holds, from one pass over current lines."""
+    return period_billing_figures(lines, {"/".join(cell): amount for cell, amount in billing.account_amounts().items()})
+
+
+def _period_pieces(usage: DataFrame, figures: DataFrame, period: dt.date, billing_columns: Sequence[str]) -> list[DataFrame]:
     at = lit_date(period)
-    bill = period_billing_figures(lines.filter(F.col("period") == at))
-    return [_cells(usage.filter(F.col("period") == at), USAGE_FIGURES), _cells(bill, billing_columns)]
+    return [_cells(usage.filter(F.col("period") == at), USAGE_FIGURES), _cells(figures.filter(F.col("period") == at), billing_columns)]
 
 
 def _carried(history: DataFrame, carry, period: dt.date) -> DataFrame:
@@ -116,18 +124,19 @@ def public_ledger(
     items: DataFrame,
     history: DataFrame,
     period: dt.date = DEFAULT_PERIOD,
-    lines: DataFrame | None = None,
+    figures: DataFrame | None = None,
     usage: DataFrame | None = None,
 ) -> DataFrame:
     """The month's public ledger row: usage totals, S3 usage, public costs and carried hand-kept figures.
 
-    ``usage`` may hold precomputed per-period usage figures (for example from
-    the mailed reports); by default they come from the report rows.
+    ``figures`` and ``usage`` may hold billing and usage figures of any periods (for
+    example from the mailed reports); by default they come from the billing lines
+    and the report rows.
     """
     spark = items.sparkSession
-    lines = lines if lines is not None else billing.current_lines(items)
+    figures = figures if figures is not None else period_billing_figures(billing.month_lines(items, [period]))
     usage = usage if usage is not None else period_usage(rows, PUBLIC_DEPLOYMENTS, period, period)
-    pieces = _period_pieces(usage, lines, period, PUBLIC_BILLING) + [_carried(history, PUBLIC_LEDGER_CARRY, period)]
+    pieces = _period_pieces(usage, figures, period, PUBLIC_BILLING) + [_carried(history, PUBLIC_LEDGER_CARRY, period)]
     row = _fold(spark, period, pieces, [*USAGE_FIGURES, *PUBLIC_BILLING, *PUBLIC_LEDGER_CARRY.metrics])
     return row.select(
         "period",
@@ -151,14 +160,14 @@ def gov_ledger(
     history: DataFrame,
     period: dt.date = DEFAULT_PERIOD,
     run_date: dt.date = DEFAULT_RUN_DATE,
-    lines: DataFrame | None = None,
+    figures: DataFrame | None = None,
     usage: DataFrame | None = None,
 ) -> DataFrame:
     """The month's government ledger row: gov usage, gov costs without RDS and the carried support share."""
     spark = items.sparkSession
-    lines = lines if lines is not None else billing.current_lines(items)
+    figures = figures if figures is not None else period_billing_figures(billing.month_lines(items, [period]))
     usage = usage if usage is not None else period_usage(rows, GOV_DEPLOYMENTS, period, period)
-    pieces = _period_pieces(usage, lines, period, GOV_BILLING) + [_carried(history, GOV_LEDGER_CARRY, period)]
+    pieces = _period_pieces(usage, figures, period, GOV_BILLING) + [_carried(history, GOV_LEDGER_CARRY, period)]
     row = _fold(spark, period, pieces, [*USAGE_FIGURES, *GOV_BILLING, *GOV_LEDGER_CARRY.metrics])
     return row.select(
         "period",
@@ -184,14 +193,14 @@ def gov_cost_matrix(
     items: DataFrame,
     history: DataFrame,
     period: dt.date = DEFAULT_PERIOD,
-    lines: DataFrame | None = None,
+    figures: DataFrame | None = None,
     usage: DataFrame | None = None,
 ) -> DataFrame:
     """The government cost matrix in long form: carried history plus the new month-end column."""
     spark = items.sparkSession
-    lines = lines if lines is not None else billing.current_lines(items)
+    figures = figures if figures is not None else period_billing_figures(billing.month_lines(items, [period]))
     usage = usage if usage is not None else period_usage(rows, GOV_DEPLOYMENTS, period, period)
-    pieces = _period_pieces(usage, lines, period, GOV_BILLING) + [_carried(history, GOV_MATRIX_CARRY, period)]
+    pieces = _period_pieces(usage, figures, period, GOV_BILLING) + [_carried(history, GOV_MATRIX_CARRY, period)]
     row = _fold(spark, period, pieces, [*USAGE_FIGURES, *GOV_BILLING, *GOV_MATRIX_CARRY.metrics])
     new_values = [
         ("total_cost", _zero("gov_total_cost")),
@@ -221,12 +230,12 @@ def account_cost_matrix(
     items: DataFrame,
     history: DataFrame,
     period: dt.date = DEFAULT_PERIOD,
-    lines: DataFrame | None = None,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The per-account cost matrix in long form: a block of five costs and the budget per account."""
     accounts = list(ACCOUNT_COST.scope.accounts)
-    lines = lines if lines is not None else billing.current_lines(items)
-    costs = billing.account_cost(items, ACCOUNT_COST, lines.filter(F.col("period") == lit_date(period)))
+    figures = figures if figures is not None else report_figures(billing.month_lines(items, [period]))
+    costs = billing.account_rows(figures.filter(F.col("period") == lit_date(period)), ACCOUNT_COST)
     metrics = ["total_cost"] + [name for name, _ in ACCOUNT_COST.buckets]
     per_account = costs.select(
         "linked_account",

@@ -120,7 +120,7 @@ def test_a_missing_shard_source_fails_the_read(spark, sf0001, tmp_path):
 def test_matrix_rerun_replaces_only_its_month(spark, tmp_path):
     data = str(tmp_path / "data")
 
-    def total_costs(period, may, june):
+    def total_costs(period, may, june, april=7):
         lines = [
             {"line_item_id": str(k), "usage_date": day, "linked_account": account, "record_type": "Usage", "service": "Amazon Simple Storage Service",
              "usage_quantity": Decimal(1), "net_amortized_cost": Decimal(cost), "bill_loaded_at": dt.datetime(2025, 7, 2)}
@@ -128,6 +128,7 @@ def test_matrix_rerun_replaces_only_its_month(spark, tmp_path):
         ]
         past = [{"report": "account_cost_matrix", "period": m, "entity": account, "metric": "total_cost", "value": Decimal(7), "updated_at": dt.datetime(2025, 6, 1)}
                 for m in (dt.date(2025, 4, 1), dt.date(2025, 5, 1))]
+        past.append({**past[0], "value": Decimal(april), "updated_at": dt.datetime(2025, 7, 1)})
         table(spark, "billing_line_item", lines).write.mode("overwrite").parquet(f"{data}/billing_line_item.parquet")
         table(spark, "report_history", past).write.mode("overwrite").parquet(f"{data}/report_history.parquet")
         rows = jobs.account_cost_matrix(spark, data, period).filter(F.col("metric") == "total_cost").filter(F.col("linked_account") == account)
@@ -135,10 +136,13 @@ def test_matrix_rerun_replaces_only_its_month(spark, tmp_path):
 
     account = REPORTED_ACCOUNTS[0]
     assert total_costs(dt.date(2025, 5, 1), 10, 20) == {4: 7, 5: 10}
-    assert total_costs(dt.date(2025, 6, 1), 11, 20) == {4: 7, 5: 10, 6: 20}
-    assert total_costs(dt.date(2025, 6, 1), 12, 30) == {4: 7, 5: 10, 6: 30}
+    # The history's own May counts in the result; the published May column stays.
+    assert total_costs(dt.date(2025, 6, 1), 11, 20) == {4: 7, 5: 7, 6: 20}
+    assert total_costs(dt.date(2025, 6, 1), 12, 30, april=8) == {4: 8, 5: 7, 6: 30}
     wide = spark.read.parquet(f"{jobs.output_dir(spark, data, 'account_cost_matrix')}_wide/through=2025-06-01")
     assert wide.columns == ["linked_account", "metric", "2025-04", "2025-05", "2025-06"]
+    total = wide.filter(F.col("metric") == "total_cost").filter(F.col("linked_account") == account).first()
+    assert [int(total[m]) for m in ("2025-04", "2025-05", "2025-06")] == [7, 10, 30]
 
 
 def test_a_shard_without_tenants_fails_the_scorecard(spark, tmp_path):
