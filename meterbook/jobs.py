@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.config import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, GOV_DEPLOYMENTS, PUBLIC_DEPLOYMENTS, SHARDS
-from meterbook.operators import billing, history, licensing, mail, usage
+from meterbook.operators import billing, history, licensing, mail, references, seats, usage
 from meterbook.operators import workloads as wl
 from meterbook.plans import ledgers, scorecard
 from meterbook.sources.sinks import materialize, path_exists, read_partitioned, rewrite_partitions, staged, work_root, write_partitions
-from meterbook.sources.tables import Tables, require_shards
+from meterbook.sources.tables import SHARDED_TABLES, Tables, require_shards
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -35,9 +35,9 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _sharded(spark: SparkSession, data_dir: str) -> Tables:
-    """Tables whose sharded ones are read per shard source, so a missing shard fails the run."""
+    """Tables whose sharded ones are read per shard source, so a shard missing from any of them fails the run."""
     tables = Tables(spark, data_dir, shard_sources={s: data_dir for s in SHARDS})
-    require_shards(tables.tenant)
+    require_shards({name: getattr(tables, name) for name in SHARDED_TABLES})
     return tables
 
 
@@ -108,6 +108,36 @@ def approx_endpoint_users(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFr
     return wl.approx_endpoint_users(t.app_user, t.tenant_license, t.device, as_of)
 
 
+def shard_reference_audit(spark, data_dir) -> DataFrame:
+    """Per reference between the sharded tables and shard: rows that point nowhere or into another tenant."""
+    t = _t(spark, data_dir)
+    return references.shard_reference_audit({name: getattr(t, name) for name in SHARDED_TABLES})
+
+
+def report_licence_reconciliation(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant: licensed users of its newest usage report beside the endpoint seats it holds."""
+    t = _t(spark, data_dir)
+    return seats.report_licence_reconciliation(t.usage_report_row, t.report_customer, t.tenant_license, t.app_user, t.device, as_of)
+
+
+def tenant_seat_utilisation(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and suite: seats bought, users consuming them and the next expiry."""
+    t = _t(spark, data_dir)
+    return seats.tenant_seat_utilisation(t.tenant, t.tenant_license, t.app_user, t.app_consumption, t.device, as_of)
+
+
+def unlicensed_storage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and workload: backed-up data that no valid licence covers."""
+    t = _t(spark, data_dir)
+    return seats.unlicensed_storage(t.tenant_license, t.device, t.cloud_resource, t.resource_stat, as_of)
+
+
+def backup_coverage(spark, data_dir, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant and suite: users with a paid seat, and those without any running backup."""
+    t = _t(spark, data_dir)
+    return seats.backup_coverage(t.tenant, t.tenant_license, t.app_consumption, t.device, as_of)
+
+
 # --- workloads -------------------------------------------------------------------
 
 

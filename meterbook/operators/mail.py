@@ -132,12 +132,15 @@ def last_named_part(parts: DataFrame) -> DataFrame:
 def land_reports(messages: DataFrame, blobs: DataFrame, rules: MailRules = MAIL_RULES) -> DataFrame:
     """One report per deployment and month start: the chosen mail's last named part, named by receipt date.
 
-    Only the chosen messages' parts are decoded: the selection is joined to
-    the parts first, and blobs are looked up for those parts alone.
+    The messages are chosen by their headers first.  There is at most one for each deployment
+    and month start, so their ids are a short list, which then filters the scans of the
+    mailbox and of the stored attachments: no other attachment's data is read or shuffled.
     """
+    ids = [r["message_id"] for r in nearest_report(messages, rules).select("message_id").distinct().collect()]
+    # Each choice stays the nearest one among the chosen messages alone.
+    messages, blobs = messages.filter(F.col("id").isin(ids)), blobs.filter(F.col("message_id").isin(ids))
     chosen = nearest_report(messages, rules)
-    parts = attachment_parts(messages.join(chosen.select(F.col("message_id").alias("id")), "id", "left_semi"))
-    resolved = resolve_attachments(last_named_part(parts), blobs)
+    resolved = resolve_attachments(last_named_part(attachment_parts(messages)), blobs)
     report_date = utc_date("received_at")
     return chosen.join(resolved, "message_id").select(
         "deployment",

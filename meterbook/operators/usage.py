@@ -155,13 +155,17 @@ def period_usage_files(
 
 
 def period_usage(rows: DataFrame, deployments: Sequence[str], first_period=USAGE_FIRST_PERIOD, last_period=DEFAULT_PERIOD) -> DataFrame:
-    """Per period: live counts and Paid sums over the chosen files of the given deployments."""
+    """Per period: live counts and Paid sums over the chosen files of the given deployments.
+
+    Rows are added up per file first; only these summaries meet the chosen files.
+    """
     files = period_usage_files(rows, first_period, last_period).filter(F.col("deployment").isin(list(deployments)))
-    chosen = files.select("period", "file_name")
+    totals = [F.sum(m).cast("bigint" if m.endswith("_count") else SUM_TYPE).alias(m) for m in SUMMARY_MEASURES]
     return (
-        rows.join(chosen, "file_name")
+        report_summary(rows)
+        .join(files.select("period", "file_name"), "file_name")
         .groupBy("period")
-        .agg(*summary_aggs(), F.count_distinct("file_name").alias("files"))
+        .agg(*totals, F.count(F.lit(1)).alias("files"))
     )
 
 

@@ -67,12 +67,15 @@ def read_sharded(spark: SparkSession, name: str, sources: Mapping[str, str], sha
     return reduce(DataFrame.unionByName, parts)
 
 
-def require_shards(tenants: DataFrame) -> None:
-    """Fail unless every shard has tenants: a shard without any was not delivered, and its figures would be zeros."""
-    found = {r["shard"] for r in tenants.filter(F.col("shard").isin(list(SHARDS))).select("shard").distinct().collect()}
-    missing = [s for s in SHARDS if s not in found]
+def require_shards(tables: Mapping[str, DataFrame]) -> None:
+    """Fail unless every table has rows of every shard: one without any was not delivered, and its figures would be too low.
+
+    Looking for a first row reads the shard column of a few row groups; only an absent
+    shard makes it go through a table, by the column's statistics where these tell.
+    """
+    missing = [f"{name} of {shard}" for name, df in tables.items() for shard in SHARDS if df.filter(F.col("shard") == shard).select("shard").isEmpty()]
     if missing:
-        raise ValueError(f"no tenants of shard(s) {missing}")
+        raise ValueError(f"no rows in {', '.join(missing)}")
 
 
 class Tables:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "tenant", "tenant_license", "app_user", "app_consumption", "device", "cloud_resource", "resource_stat",
-    "billing_line_item", "usage_report_row", "mail_message", "attachment_blob", "report_history",
+    "billing_line_item", "usage_report_row", "mail_message", "attachment_blob", "report_history", "report_customer",
 )
 
 

@@ -12,7 +12,7 @@ from meterbook import jobs
 from meterbook.config import REPORTED_ACCOUNTS
 from meterbook.operators import history
 from meterbook.sources.sinks import read_partitioned, write_partitions
-from meterbook.sources.tables import require_shards
+from meterbook.sources.tables import SHARDED_TABLES, Tables
 from tables import table
 
 M = [dt.date(2025, m, 1) for m in (1, 2, 3, 4)]
@@ -145,8 +145,10 @@ def test_matrix_rerun_replaces_only_its_month(spark, tmp_path):
     assert [int(total[m]) for m in ("2025-04", "2025-05", "2025-06")] == [7, 10, 30]
 
 
-def test_a_shard_without_tenants_fails_the_scorecard(spark, tmp_path):
-    tenants = table(spark, "tenant", [{"shard": "us0"}])
-    with pytest.raises(ValueError, match="ap1"):
-        require_shards(tenants)
-    require_shards(tenants.unionByName(table(spark, "tenant", [{"shard": "ap1"}])))
+@pytest.mark.parametrize("name", SHARDED_TABLES)
+def test_a_table_without_a_shard_fails_the_scorecard(spark, sf0001, tmp_path, name):
+    for other in SHARDED_TABLES:
+        df = Tables(spark, sf0001).__getattr__(other)
+        (df.filter("shard != 'ap1'") if other == name else df.limit(500).unionByName(df.filter("shard = 'ap1'").limit(1)).unionByName(df.filter("shard = 'us0'").limit(1))).write.parquet(f"{tmp_path}/{other}.parquet")
+    with pytest.raises(ValueError, match=f"{name} of ap1"):
+        jobs.monthly_workload_scorecard(spark, str(tmp_path))
