@@ -45,8 +45,11 @@ def _is_type(kind: str) -> Column:
     return F.coalesce(F.col("customer_type") == F.lit(kind), F.lit(False))
 
 
-def ingest(rows: DataFrame) -> DataFrame:
-    """Typed usage-report rows: scope flags and report date from the file name, decimal measures."""
+def ingest(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed usage-report rows: scope flags and report date from the file name, decimal measures.
+
+    ``carry`` names further text columns to keep.
+    """
     return rows.select(
         "file_name",
         report_scope("file_name", PUBLIC_DEPLOYMENTS).alias("public"),
@@ -56,6 +59,7 @@ def ingest(rows: DataFrame) -> DataFrame:
         F.col("customer_state").alias("state"),
         F.col("customer_type").alias("kind"),
         *[number_or_zero(src).alias(name) for name, src in USAGE_MEASURES],
+        *carry,
     )
 
 

@@ -49,14 +49,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "pa
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """A path and its file system, which may be local or remote."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return fs.exists(p)
 
 
@@ -78,7 +79,7 @@ def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         staged = spark.read.schema(df.schema).parquet(staging)
         write_partitions(staged, path, partition_by)
     finally:
-        p, fs = _fs(spark, staging)
+        p, fs = file_system(spark, staging)
         fs.delete(p, True)
 
 
@@ -101,7 +102,7 @@ class staged:
         return self.spark.read.schema(self.df.schema).parquet(self.path)
 
     def __exit__(self, *exc) -> None:
-        p, fs = _fs(self.spark, self.path)
+        p, fs = file_system(self.spark, self.path)
         fs.delete(p, True)
 
 

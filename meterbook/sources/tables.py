@@ -111,26 +111,6 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.schema(MAIL_SCHEMA).format(fmt).load(path)
 
 
-def read_usage_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Usage-report CSV files of a folder as rows, fields mapped by each file's own header.
-
-    Files may order their columns differently, so every file is read whole
-    (one row per file, its name kept) and split into records with the same
-    quote-aware parser used for mailed reports; a Spark CSV read would map
-    columns by position across files.  Returns ``file_name`` and the report's
-    text columns.
-    """
-    from meterbook.operators.mail import parse_reports
-
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.encode(F.col("value"), "UTF-8").alias("content"),
-        F.lit(None).cast("string").alias("deployment"),
-        F.lit(None).cast("date").alias("anchor"),
-    )
-    return parse_reports(files).drop("deployment", "anchor")
-
-
 def read_sharded_jdbc(
     spark: SparkSession,
     table: str,

@@ -126,7 +126,7 @@ def test_report_folder_reader_maps_columns_by_each_files_header(spark, tmp_path)
         for r in rows:
             w.writerow([r[i] for i in order])
         (tmp_path / name).write_text(buf.getvalue())
-    from meterbook.sources.tables import read_usage_reports
+    from meterbook.sources.report_files import read_usage_reports
 
     got = read_usage_reports(spark, str(tmp_path))
     summary = {r["file_name"]: r for r in usage.report_summary(got.withColumn("customer_id", F.lit("x"))).collect()}
