@@ -13,12 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; signs such as superscript and Roman numbers are none."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
 
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +63,7 @@ class LanguageModel:
         ``penalty`` times the logarithm of the number of trigrams (neighbouring
         trigrams overlap, hence more than the usual half).
         """
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return []
         found, n = trigram_counts(text)
         if not len(found):
@@ -107,25 +112,32 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 4_000) -> LanguageMo
     return LanguageModel(languages, counts / counts.sum(1, keepdims=True))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of every document, its main language, that language's share, and all its languages.
+def language_column(text: Column, model: LanguageModel) -> Column:
+    """A text's main language, that language's share, and all its languages, as a struct.
 
-    ``lang_pred`` is ``und`` with score 0 where the text is null or has no
-    letter, or where the model has learned no language.  Only the text decides.
+    Only the text goes to a Python worker; the rest of its row stays in the JVM.
     """
-    rows = docs.select(*keep, F.col("text").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.probabilities))
+    shared = SparkSession.active().sparkContext.broadcast((model.languages, model.probabilities))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = LanguageModel(*shared.value)
-        for batch in batches:
-            found = [known.mixture(t.as_py()) or [(UNKNOWN, 0.0)] for t in batch.column("text")]
-            out = [
+        for batch in texts:
+            found = [known.mixture(text.as_py()) or [(UNKNOWN, 0.0)] for text in batch]
+            yield pa.StructArray.from_arrays([
                 pa.array([f[0][0] for f in found], pa.string()),
                 pa.array([min(1.0, f[0][1]) for f in found], pa.float64()),
                 pa.array([[x for x, _ in f] for f in found], pa.list_(pa.string())),
-            ]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *out], names=[*keep, "lang_pred", "score", "languages"])
+            ], ["lang_pred", "score", "languages"])
+
+    # Spark would evaluate a deterministic function again for each filter on its result.
+    return F.arrow_udf(find, "lang_pred string, score double, languages array<string>").asNondeterministic()(text)
 
-    kept = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
-    return rows.mapInArrow(run, ", ".join([*kept, "lang_pred string, score double, languages array<string>"]))
+
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of every document, its main language, that language's share, and all its languages.
+
+    ``lang_pred`` is ``und`` with score 0 where the text is null or has no
+    letter, or where the model has learned no language.  Only the text decides.
+    Repeated rows stay; very long texts are read whole.
+    """
+    return docs.select(*keep, language_column(F.col("text"), model).alias("_found")).select(*keep, "_found.*")

@@ -196,3 +196,14 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
         assert table.columns == docs.columns
         if name == "decontamination":
             assert {r.doc_id for r in table.collect()} == {None, 0, 4, 5, 9, 11}
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    # Made-up texts: superscripts, fractions and Roman number signs beside real words.
+    rows = [(k, "die und der nicht" if k % 2 else "the and of with", "de" if k % 2 else "en", "x") for k in range(20)]
+    docs = spark.createDataFrame([*rows, (90, "² ½ ³ Ⅷ 12", None, "x"), (91, "² und der", None, "x"), (92, None, None, "x"), (92, "the and " * 50_000, None, "x")], "doc_id long, text string, lang string, score string")
+    model = fit_languages(docs)
+    found = sorted((r.doc_id, r.lang_pred) for r in identify_languages(docs.where("doc_id >= 90"), model, ["doc_id"]).collect())
+    assert found == [(90, "und"), (91, "de"), (92, "en"), (92, "und")]
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert known.columns == docs.columns and known.count() == 22
