@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.llm.decontamination import benchmark_passages
-from meterbook.llm.language import UNKNOWN, fit_languages, identify_languages
+from meterbook.llm.language import UNKNOWN, fit_languages, language_column
 from meterbook.llm.mixing import Mixture
 from meterbook.llm.near_duplicates import near_duplicates
 from meterbook.llm.sharding import shard_documents
@@ -21,9 +21,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    found = identify_languages(docs.select("text", F.struct("*").alias("document")), model, ["document"])
-    known = found.where(F.col("lang_pred") != UNKNOWN).withColumn("document", F.col("document").withField("lang", F.col("lang_pred")))
-    return known.select("document.*")
+    found = docs.withColumn("lang", language_column(F.col("text"), model)["lang_pred"])
+    return found.where(F.col("lang") != UNKNOWN)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
