@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterbook.config import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, GOV_DEPLOYMENTS, PUBLIC_DEPLOYMENTS, SHARDS
 from meterbook.operators import billing, history, licensing, mail, references, seats, usage
 from meterbook.operators import workloads as wl
-from meterbook.plans import ledgers, scorecard
+from meterbook.plans import explained, ledgers, scorecard
 from meterbook.sources.sinks import materialize, path_exists, read_partitioned, rewrite_partitions, staged, work_root, write_partitions
 from meterbook.sources.tables import SHARDED_TABLES, Tables, require_shards
 
@@ -467,6 +467,28 @@ def align_period_metrics(spark, data_dir) -> DataFrame:
     return ledgers.align_period_metrics(t.usage_report_row, t.billing_line_item)
 
 
+def workload_unit_cost(spark, data_dir, as_of: int = DEFAULT_AS_OF, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Per workload and month: cost per active object and per licensed user."""
+    t = _t(spark, data_dir)
+    return explained.workload_unit_cost(monthly_workload_scorecard(spark, data_dir, as_of, period), t.report_history, t.billing_line_item)
+
+
+def cost_change_drivers(spark, data_dir) -> DataFrame:
+    """Per scope, month and service: what changed the cost since the month before."""
+    return explained.cost_change_drivers(_t(spark, data_dir).billing_line_item)
+
+
+def licensed_user_bridge(spark, data_dir) -> DataFrame:
+    """Per deployment and month: paid licensed users won, converted, grown, shrunk and lost."""
+    return explained.licensed_user_bridge(_t(spark, data_dir).usage_report_row)
+
+
+def close_readiness(spark, data_dir) -> DataFrame:
+    """Per month: whether its mailed reports and every day of billing are there."""
+    t = _t(spark, data_dir)
+    return explained.close_readiness(land_usage_reports(spark, data_dir), t.billing_line_item, t.report_history)
+
+
 # --- mail ------------------------------------------------------------------------
 
 
