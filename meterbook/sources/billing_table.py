@@ -28,13 +28,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_month_placeholders(spark: SparkSession, rows: DataFrame, periods: list) -> DataFrame:
-    """Add one placeholder row (null line id) per rewritten month.
+    """Add a placeholder row (null line id) for each rewritten month that has no row left.
 
-    Every rewritten month then has at least one row, so its partition is
-    replaced even when a restatement moved its last line to another month;
-    readers skip the placeholders.
+    Its partition is then replaced even though a restatement moved its last
+    line to another month; readers skip the placeholders.
     """
-    marks = spark.createDataFrame([(p,) for p in periods], "period date")
+    marks = spark.createDataFrame([(p,) for p in periods], "period date").join(rows.select("period").distinct(), "period", "left_anti")
     blanks = marks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "period"], "period")
     return rows.unionByName(blanks.select(*rows.columns))
 
@@ -64,7 +63,7 @@ def upsert(spark: SparkSession, delivery: DataFrame, path: str) -> list:
         stored = read_current(spark, path).filter(F.col("period").isin(periods)).select(*BILLING_COLUMNS)
         incoming = stored.unionByName(delivery)
     merged = current_lines(incoming).filter(F.col("period").isin(periods)).select(*CURRENT_COLUMNS)
-    rewrite_partitions(spark, with_month_placeholders(spark, merged, periods), path, ["period"])
+    rewrite_partitions(spark, merged, path, ["period"], lambda rows: with_month_placeholders(spark, rows, periods))
     return periods
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,13 +61,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def rewrite_partitions(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Replace partitions of a table with rows computed from that same table.
 
     ``df`` may read the partitions it replaces, so it is first written once to
     a staging folder next to the table (computed a single time, lineage cut),
     and the table partitions are then overwritten from the staged copy.  The
-    staging folder is created by this call and removed by it.
+    staging folder is created by this call and removed by it.  ``finish`` may add rows
+    that depend on the staged ones, which are then not computed again.
     """
     import uuid
 
@@ -77,7 +80,7 @@ def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         # No repartition by the partition columns: one large month would then
         # be written by a single task.  Each task writes its own files.
         staged = spark.read.schema(df.schema).parquet(staging)
-        write_partitions(staged, path, partition_by)
+        write_partitions(finish(staged) if finish else staged, path, partition_by)
     finally:
         p, fs = file_system(spark, staging)
         fs.delete(p, True)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.columns import SUM_TYPE, month_start, sum_or_zero
 from meterbook.operators.billing import BILLING_COLUMNS
 from meterbook.sources import billing_table
-from meterbook.sources.sinks import path_exists, read_partitioned, rewrite_partitions, write_partitions
+from meterbook.sources.sinks import path_exists, read_partitioned, rewrite_partitions
 from meterbook.sources.tables import BILLING_SCHEMA
 
 MONTHLY_SCHEMA = "linked_account string, service string, cost decimal(38,6), lines bigint, period date"
@@ -68,11 +68,11 @@ def apply_changes(spark: SparkSession, changed: DataFrame, current_path: str, mo
                 .join(changed.select("line_item_id"), "line_item_id", "left_anti")
             )
             merged = kept.unionByName(latest)
-        merged = billing_table.with_month_placeholders(spark, merged.select(*billing_table.CURRENT_COLUMNS), periods)
-        rewrite_partitions(spark, merged, current_path, ["period"])
+        # A placeholder row replaces a month that is left without lines, or without cost rows.
+        fill = lambda rows: billing_table.with_month_placeholders(spark, rows, periods)
+        rewrite_partitions(spark, merged.select(*billing_table.CURRENT_COLUMNS), current_path, ["period"], fill)
         current = billing_table.read_current(spark, current_path).filter(F.col("period").isin(periods))
-        # A placeholder row (no lines) per month replaces months left with no cost rows.
-        write_partitions(billing_table.with_month_placeholders(spark, monthly_cost(current), periods), monthly_path, ["period"])
+        rewrite_partitions(spark, monthly_cost(current), monthly_path, ["period"], fill)
     finally:
         changed.unpersist()
 

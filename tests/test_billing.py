@@ -106,6 +106,8 @@ def test_upsert_empties_a_month_whose_only_line_moved(spark, tmp_path):
     billing_table.upsert(spark, table(spark, "billing_line_item", moved), path)
     got = [(r["line_item_id"], r["period"]) for r in billing_table.read_current(spark, path).collect()]
     assert got == [("li-1", dt.date(2025, 4, 1))]
+    # Only the month left empty holds a placeholder.
+    assert [r["period"] for r in spark.read.parquet(path).filter("line_item_id is null").collect()] == [D.replace(day=1)]
 
 
 def test_state_backed_folder_upsert_equals_the_simple_upsert(spark, tmp_path):
