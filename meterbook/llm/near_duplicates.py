@@ -8,9 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from meterbook.llm.graph import connected_components
 from meterbook.llm.workspace import Workspace
@@ -89,6 +89,42 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(s) for s in both], dtype="int64")
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The shingles that only one of two sets holds."""
+    return pd.Series([np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True).view(np.int64) for x, y in zip(a, b, strict=True)])
+
+
+def _pairs_apart(members: DataFrame, full: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Pairs of sets (a, b) of different groups that can be similar although at most one is similar to their hub.
+
+    ``members`` has ``hub``, ``id`` and ``group``; ``full`` the ``shingles`` of every hub and id.
+
+    Let D(x) be the shingles in which x differs from the hub, c = (100 - percent) / (100 + percent)
+    and slack(x) = |D(x)| - c |x|.  Two sets are similar exactly if D(a) and D(b) share at least
+    (slack(a) + slack(b)) / 2 shingles, which is above 0 as soon as one of them is not similar to the hub.
+    So with D sorted from rare to common, the first shingle that both hold stands early in both.  Sets that only
+    have the hub's text in common differ from it by rare shingles first, and never meet.
+    """
+    c = (100 - percent) / (100 + percent)
+    sets = members.join(full, "id").join(full.withColumnsRenamed({"id": "hub", "shingles": "of_hub"}), "hub")
+    sets = sets.select("hub", "id", "group", (c * F.length("shingles") / 8).alias("own"), (c * F.length("of_hub") / 8).alias("least"), _difference("shingles", "of_hub").alias("differs"))
+    sets = work.save(sets, "differences")
+    rows = sets.select("hub", "id", F.explode("differs").alias("shingle"))
+    common = rows.groupBy("hub", "shingle").count().where("count > 1")
+    rows = rows.join(common, ["hub", "shingle"])
+    own = Window.partitionBy("hub", "id")
+    rows = rows.select("*", F.row_number().over(own.orderBy("count", "shingle")).alias("k"), F.count("*").over(own).alias("n"))
+    sizes = sets.select("hub", "id", "group", "least", F.size("differs").alias("size"), (F.size("differs") - F.col("own")).alias("slack"))
+    # What stands from a shingle to the end of D, itself included, bounds what both can share from there on.
+    rows = rows.join(sizes, ["hub", "id"]).select("hub", "shingle", "id", "group", "least", "slack", (F.col("n") - F.col("k") + 1 + 1e-6).alias("left"))
+    far = rows.where("slack > least - 1e-6 and left >= (slack - least) / 2")
+    near = rows.where("left >= (slack + greatest(slack, least)) / 2")
+    far, near = (side.select("hub", "shingle", *(F.col(x).alias(f"{x}_{name}") for x in ("id", "group", "slack", "left"))) for side, name in ((far, "a"), (near, "b")))
+    met = far.join(near, ["hub", "shingle"]).where("group_a != group_b and (slack_a > slack_b or slack_a = slack_b and id_a > id_b) and least(left_a, left_b) >= (slack_a + slack_b) / 2")
+    return met.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more, directly or by a chain.
 
@@ -101,10 +137,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Equal sets are merged first.  Each distinct set then has one key for every
     chunk of its signature with one symbol left out, so two signatures that
     differ by one symbol in some chunk share a key.  Under each key all sets are
-    compared with a few hubs only; links found there join most of them, and
-    just those that stay in different groups are compared further.  A link
-    counts once the full sets confirm it.  So a large group of copies needs
-    about as many comparisons as it has members.
+    compared with a few hubs only; links found there join most of them.  Those
+    that stay in different groups are compared further if they differ from their
+    hub in the same shingles.  A link counts once the full sets confirm it.  So a
+    large group needs about as many comparisons as it has members, whether they
+    are copies or just too different to be linked.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     sketches = work.save(_sketches(docs, width), "sketches")
@@ -141,19 +178,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     near_hubs = links(spokes.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), "links")
     groups = work.save(connected_components(near_hubs, work), "groups")
 
-    # Sets that share a key but not the group of its first set meet the others there that are not in their group.
+    # Sets that share a key but not the group of its first set may be similar to others there.
     label = groups.select(F.col("id").alias("first"), F.col("component").alias("first_group"))
-    grouped = together.join(groups, "id", "left").join(label, "first", "left").select(
-        "key", "id", "first", F.coalesce("component", "id").alias("group"), F.coalesce("first_group", "first").alias("first_group"))
+    grouped = together.select("key", "id", "first").join(groups, "id", "left").join(label, "first", "left").select(
+        "key", "id", F.col("first").alias("hub"), F.coalesce("component", "id").alias("group"), F.coalesce("first_group", "first").alias("hub_group"))
     grouped = work.save(grouped, "grouped")
-    strays = grouped.where("group != first_group").select("key", F.col("id").alias("a"), F.col("group").alias("group_a"), "first_group")
-    others = grouped.where("id != first").select("key", F.col("id").alias("b"), F.col("group").alias("group_b"))
-    apart = strays.join(others, "key").where("group_a != group_b and (group_b = first_group or a < b)")
-    rest = links(apart.select("a", "b").distinct(), "more-links")
+    strays = grouped.where("group != hub_group").select("key").distinct()
+    members = work.save(grouped.where("id != hub").join(strays, "key", "left_semi").select("hub", "id", "group").distinct(), "members")
+    full = work.save(_sets(docs, members.select(F.explode(F.array("hub", "id")).alias("id")).distinct(), width), "members-full")
+    rest = links(_pairs_apart(members, full, percent, work), "more-links")
     if not rest.isEmpty():
         known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = work.save(connected_components(known.unionByName(rest), work, "all-components"), "all-groups")
-    work.drop("together", "grouped")
+    work.drop("together", "grouped", "members", "members-full", "differences")
 
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     out = sketches.join(by_set, "set_key", "left")

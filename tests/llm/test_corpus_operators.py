@@ -53,6 +53,29 @@ def test_near_duplicates_match_brute_force(docs):
     assert all(rows[k].kept for k in (6, 7, 8, None)) and rows[None].component_id is None and not rows[2].kept
 
 
+def test_groups_around_the_threshold_match_brute_force(spark):
+    """Made-up families whose members are just similar enough, or just not, to be linked."""
+    draw, texts = random.Random(5), []
+    for family in range(4):
+        base = words(50 + family, 80).split(" ")
+        for k in range(45):
+            text = list(base)
+            # A third of a family shares changes that set it apart from the rest.
+            for at in [*range(0, 60, 10)] * (k % 3 == 0) + draw.sample(range(80), draw.randint(1, 4)):
+                text[at] = f"other{at}" if at % 10 == 0 and k % 3 == 0 else f"new{draw.randrange(10**6)}"
+            texts.append(" ".join(text))
+    texts += [None, "", texts[3], words(90, 9_000)]
+    sets = [{*zip(w, w[1:], strict=False)} for w in ((t or "").split() for t in texts)]
+    group = list(range(len(texts)))
+    links = [(a, b) for b in range(len(texts)) for a in range(b) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(table, width=2).collect()}
+    assert found == dict(enumerate(group)) and 20 < len({*group}) < 160
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = shard_documents(docs, 4).collect()
     largest = max(r["size"] for r in rows)
