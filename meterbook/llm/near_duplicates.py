@@ -23,6 +23,8 @@ SYMBOLS = CHUNKS * CHUNK
 MOST_ERRORS = 27
 #: Under a key, sets are first compared with its smallest and largest id and so many drawn ones.
 RANDOM_HUBS = 3
+#: Up to so many ids (some 100 MB) go to all tasks to select texts; with more, texts are shuffled to their ids.
+BROADCAST_IDS = 2_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -71,7 +73,9 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column("text")], pa.binary())], names=["id", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")).join(ids, "id", "left_semi")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    few = ids.count() <= BROADCAST_IDS
+    rows = rows.join(F.broadcast(ids) if few else ids, "id", "left_semi")
     return rows.mapInArrow(run, "id long, shingles binary")
 
 
@@ -153,10 +157,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return F.xxhash64(F.lit(chunk * CHUNK + error), F.substring("signature", at, 2 * error), F.substring("signature", at + 2 * error + 2, 2 * (CHUNK - 1 - error)))
 
     keys = sets.select("id", F.explode(F.array(*(key(c, e) for c in range(CHUNKS) for e in range(CHUNK)))).alias("key"))
+    # Most keys belong to one set only; hubs are drawn for the others.
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    together = work.save(keys.join(shared, "key"), "together")
     drawn = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"] for k in range(RANDOM_HUBS)]
-    hubs = F.array_distinct(F.array(F.min("id"), F.max("id"), *drawn))
-    firsts = keys.groupBy("key").agg(F.min("id").alias("first"), hubs.alias("hubs")).where(F.size("hubs") > 1)
-    together = work.save(keys.join(firsts, "key"), "together")
+    hubs = together.groupBy("key").agg(F.array_distinct(F.array(F.min("first"), F.max("last"), *drawn)).alias("hubs"))
+    full = work.save(_sets(docs, together.select("id").distinct(), width), "full")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """Those of the pairs (a, b) that are similar enough."""
@@ -165,16 +171,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         b = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("signature").alias("s_b"))
         close = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") >= enough * F.greatest("n_a", "n_b") - 1e-9)
         close = work.save(close.where(_errors("s_a", "s_b") <= MOST_ERRORS).select("a", "b").distinct(), f"{name}-close")
-        ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        full = work.save(_sets(docs, ids, width), f"{name}-full")
         both = close.join(full.withColumnsRenamed({"id": "a", "shingles": "x"}), "a").join(full.withColumnsRenamed({"id": "b", "shingles": "y"}), "b")
         union = (F.length("x") + F.length("y")) / 8 - F.col("shared")
         found = both.withColumn("shared", _shared("x", "y")).where(100 * F.col("shared") >= percent * union)
         found = work.save(found.select("a", "b"), name)
-        work.drop(f"{name}-close", f"{name}-full")
+        work.drop(f"{name}-close")
         return found
 
-    spokes = together.select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    spokes = together.join(hubs, "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
     near_hubs = links(spokes.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), "links")
     groups = work.save(connected_components(near_hubs, work), "groups")
 
@@ -185,12 +189,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     grouped = work.save(grouped, "grouped")
     strays = grouped.where("group != hub_group").select("key").distinct()
     members = work.save(grouped.where("id != hub").join(strays, "key", "left_semi").select("hub", "id", "group").distinct(), "members")
-    full = work.save(_sets(docs, members.select(F.explode(F.array("hub", "id")).alias("id")).distinct(), width), "members-full")
     rest = links(_pairs_apart(members, full, percent, work), "more-links")
     if not rest.isEmpty():
         known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = work.save(connected_components(known.unionByName(rest), work, "all-components"), "all-groups")
-    work.drop("together", "grouped", "members", "members-full", "differences")
+    work.drop("together", "grouped", "members", "full", "differences")
 
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     out = sketches.join(by_set, "set_key", "left")
