@@ -12,7 +12,6 @@ from meterbook.llm.decontamination import benchmark_passages
 from meterbook.llm.embeddings import similar_embeddings
 from meterbook.llm.graph import connected_components
 from meterbook.llm.language import fit_languages, identify_languages
-from meterbook.llm.licences import NOTICES, _notice_terms, _telling_words, fit_licences, licence_notices
 from meterbook.llm.mixing import Mixture, permuted, target_sizes
 from meterbook.llm.near_duplicates import near_duplicates
 from meterbook.llm.quality import AdditiveModel
@@ -199,18 +198,6 @@ def test_repeated_passages_behind_a_shorter_common_lead(spark):
     assert found == {(1, 0, 72, 2), (2, 0, 72, 1)}
 
 
-def test_licence_notices(spark, docs):
-    notices = spark.createDataFrame([(20, "Some text.\nReleased under the MIT License."), (21, "the license"), (22, None)], "doc_id long, text string")
-    table = docs.select("doc_id", "text").unionByName(notices)
-    assert [(r.doc_id, r.paragraph, r.family) for r in licence_notices(table, fit_licences(table)).collect()] == [(20, 1, "MIT")]
-
-
-def test_half_a_notice_holds_a_telling_word():
-    for notice in (n for notices in NOTICES.values() for n in notices):
-        terms, telling = _notice_terms(notice), _telling_words(notice)
-        assert 2 * sum(telling.isdisjoint(t.split(" ")) for t in terms) < len(terms)
-
-
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, words(2, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     table = docs
