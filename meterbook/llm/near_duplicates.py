@@ -58,10 +58,15 @@ def signature(shingles: np.ndarray) -> bytes:
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column("text")]
+            # One set at a time: together they would take more memory than the texts.
+            sizes, digests, signatures = [], [], []
+            for text in batch.column("text"):
+                held = shingle_set(text.as_py(), width)
+                sizes.append(len(held))
+                digests.append(xxhash.xxh3_128_digest(held.tobytes()))
+                signatures.append(signature(held) if len(held) else None)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
             ], names=["doc_id", "n_shingles", "set_key", "signature"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -86,17 +91,21 @@ def _errors(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x != y).sum(1).astype(np.int32))
 
 
-@F.pandas_udf(LongType())
-def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
+def _held(sets: pa.Array) -> Iterator[np.ndarray]:
+    """The shingles of each set, read in place: a batch of long texts is not copied."""
+    return (np.frombuffer(x.as_buffer(), np.uint64) for x in sets)
+
+
+@F.arrow_udf(LongType())
+def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     """How many shingles two sets share."""
-    both = (np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True) for x, y in zip(a, b, strict=True))
-    return pd.Series([len(s) for s in both], dtype="int64")
+    return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(_held(a), _held(b), strict=True)], pa.int64())
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _difference(a: pd.Series, b: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(LongType()))
+def _difference(a: pa.Array, b: pa.Array) -> pa.Array:
     """The shingles that only one of two sets holds."""
-    return pd.Series([np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True).view(np.int64) for x, y in zip(a, b, strict=True)])
+    return pa.array([np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(_held(a), _held(b), strict=True)], pa.list_(pa.int64()))
 
 
 def _pairs_apart(members: DataFrame, full: DataFrame, percent: int, work: Workspace) -> DataFrame:
