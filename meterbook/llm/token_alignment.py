@@ -14,7 +14,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,13 @@ from meterbook.llm.workspace import Workspace
 
 GROUPS = "groups array<struct<byte_end: int, a: array<int>, b: array<int>>>"
 #: Characters of text in one block; a longer text is a block of its own.
-BLOCK_CHARS = 4_000_000
-#: Bytes of words, with 16 more for each, after which a task forgets those that it has aligned.
-WORD_MEMORY = 16_000_000
+BLOCK_CHARS = 2_000_000
+#: Blocks in one file: Parquet's writer and reader hold a hundred rows and more at once, whatever their size.
+FILE_BLOCKS = 16
+#: About how many bytes of aligned words a task remembers between blocks.
+WORD_MEMORY = 60_000_000
+#: Bytes that a known word takes besides its letters, groups and links.
+WORD_BYTES = 300
 #: A space where both tokenizers always cut: after a character that is no white space, and not at the end.
 WORD_START = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 #: White space before a space, where words do not simply start at every space.
@@ -63,19 +68,25 @@ class TokenizerPair:
         pieces = [self.b.id_to_piece(k) for k in range(size)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if one else p.replace("▁", " ").encode() for p, one in zip(pieces, self.b_is_byte)]
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        self.numbers = np.array([str(k) for k in range(max(len(self.a_bytes), size))], object)
         self.by_word = not any(WORD_START.search(f"{t.decode(errors='replace')}.") for t in (*self.a_bytes, *self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
-        """Start anew without known words."""
         self.places: dict[str, int] = {}
         self.texts: list[str] = []
-        self.counts, self.links, self.size = [np.zeros((0, 4), np.int64)], [np.zeros((0, 3), np.int64)], 0
+        # Of each word: tokens of A and B, groups, links, different links, and bytes of memory; in how many texts it was met; of each link: id pair and number.
+        self.counts, self.met, self.links = np.zeros((0, 6), np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
+        self.learned: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of all known words: tokens of A and B, groups and links of each; and word, id pair and number of each link."""
-        self.counts, self.links = [np.concatenate(self.counts)], [np.concatenate(self.links)]
-        return self.counts[0], self.links[0]
+    def tidy(self) -> None:
+        """If the known words take too much memory, forget those met once, or all if most were met again."""
+        if self.counts[:, 5].sum() <= WORD_MEMORY:
+            return
+        keep = self.met > 1
+        if self.counts[keep, 5].sum() > WORD_MEMORY * 0.7:
+            keep[:] = False
+        self.links = self.links[np.repeat(keep, self.counts[:, 4])]
+        self.counts, self.met = self.counts[keep], np.zeros(keep.sum(), np.int64)
+        self.texts = list(compress(self.texts, keep))
+        self.places = dict(zip(compress(self.places, keep), range(len(self.texts))))
 
     def split(self, text: str) -> list[str]:
         """The words of a text, each without the space before it."""
@@ -87,48 +98,58 @@ class TokenizerPair:
     def groups(self, text: str) -> tuple[np.ndarray, ...] | None:
         """Ids of A and B, the group of each, and the groups' ends in bytes; None if either does not give back the text's bytes."""
         raw = f" {text}".encode()
-        found = self.a.encode(f" {text}", add_special_tokens=False)
-        a_list, spans = found.ids, np.array(found.offsets).reshape(-1, 2)
-        b_spans = np.array([(p.id, p.begin, p.end) for p in self.b.encode(text, return_type="proto").pieces]).reshape(-1, 3)
-        if b"".join([self.a_bytes[k] for k in a_list]) != raw or b"".join([self.b_bytes[k] for k in b_spans[:, 0].tolist()]) != raw:
+        a_list, b_list = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text)
+        if b"".join([self.a_bytes[k] for k in a_list]) != raw or b"".join([self.b_bytes[k] for k in b_list]) != raw:
             return None
-        a, b = np.array(a_list), b_spans[:, 0]
-        code_points = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
-        at = np.concatenate([[0], np.cumsum(1 + (code_points > 0x7F) + (code_points > 0x7FF) + (code_points > 0xFFFF))])
-        # An offset is a cut unless the next token shares the character; a span of no bytes is a part of a character.
-        a_known = np.append(spans[1:, 0] >= spans[:-1, 1], True)
-        b_known = ~self.b_is_byte[b] & (b_spans[:, 1] < b_spans[:, 2])
-        a_ends = _refined(at[spans[:, 1]], a_known, self.a_lengths[a])
-        b_ends = _refined(b_spans[:, 2] + 1, b_known, self.b_lengths[b])
-        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        return a, b, np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends), ends
-
-    def learn(self, words: list[str]) -> None:
-        """Align new words, all in one text; words that are not given back get the place -1."""
+        a, b = np.array(a_list), np.array(b_list)
+        # The tokens' bytes make up the text, so that their lengths tell where each ends.
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        cut = np.zeros(len(raw) + 1, bool)
+        cut[b_ends] = True
+        a_last = cut[a_ends]
+        ends = a_ends[a_last]
+        cut[b_ends], cut[ends] = False, True
+        b_last = cut[b_ends]
+        return a, b, np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last, ends
+
+    def know(self, words: Iterable[str]) -> None:
+        """Align the words that are not known yet."""
+        new = [word for word in dict.fromkeys(words) if word not in self.places]
+        # White space at a word's end, which only the last word of a text has, would join with the space after it.
+        closed = [word for word in new if not word[-1].isspace()]
+        for some in [closed[k : k + 1000] for k in range(0, len(closed), 1000)] + [[word] for word in new if word[-1].isspace()]:
+            self._learn(some)
+        if new:
+            counts, links = zip(*self.learned)
+            self.counts, self.links = np.concatenate([self.counts, *counts]), np.concatenate([self.links, *links])
+            self.met, self.learned = np.append(self.met, np.zeros(len(new), np.int64)), []
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, all in one text; words that are not given back have no groups."""
         found = self.groups(" ".join(words))
+        if found is None and len(words) > 1:
+            self._learn(words[: len(words) // 2])
+            self._learn(words[len(words) // 2 :])
+            return
+        first = len(self.texts)
+        self.places.update(zip(words, range(first, first + len(words))))
         if found is None:
-            if len(words) == 1:
-                self.places[words[0]] = -1
-                return
-            self.learn(words[: len(words) // 2])
-            self.learn(words[len(words) // 2 :])
+            self.texts.append("")
+            self.learned.append((np.array([[0, 0, 0, 0, 0, WORD_BYTES + 4 * len(words[0])]]), np.zeros((0, 2), np.int64)))
             return
         a, b, a_group, b_group, ends = found
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        word = np.searchsorted(word_ends, ends)
+        lengths = np.array([len(w.encode()) + 1 for w in words])
+        word = np.searchsorted(np.cumsum(lengths), ends)
         a_count, b_count = np.bincount(a_group), np.bincount(b_group)
-        counts = [np.bincount(word, c, len(words)) for c in (a_count, b_count, np.ones(len(ends)), a_count * b_count)]
-        a_text, b_text = a.astype(str).tolist(), b.astype(str).tolist()
-        a_ends, b_ends = np.cumsum(a_count).tolist(), np.cumsum(b_count).tolist()
-        groups = [
-            f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}"
-            for i, k, j, m in zip([0, *a_ends], a_ends, [0, *b_ends], b_ends)
-        ]
-        last = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        first = len(self.texts)
-        self.places.update(zip(words, range(first, first + len(words))))
-        self.texts += [";".join(groups[i:k]) for i, k in zip([0, *last], last)]
-        self.counts.append(np.stack(counts, 1).astype(np.int64))
+        a_until, b_until = np.cumsum(a_count), np.cumsum(b_count)
+        # The ids of each group, those of A first, with the mark that follows each; a line for each word.
+        parts = np.full((len(a) + len(b), 2), ",", object)
+        parts[np.arange(len(a)) + (b_until - b_count)[a_group], 0] = self.numbers[a]
+        parts[np.arange(len(b)) + a_until[b_group], 0] = self.numbers[b]
+        parts[a_until + b_until - b_count - 1, 1] = "|"
+        parts[a_until + b_until - 1, 1] = np.where(np.append(word[1:] > word[:-1], True), "\n", ";")
+        texts = "".join(parts.ravel().tolist()).split("\n")[:-1]
+        self.texts += texts
         # Each group's different ids of A meet its different ids of B.
         size = len(self.b_bytes)
         a_key, a_times = np.unique(a_group * len(self.a_bytes) + a, return_counts=True)
@@ -137,15 +158,11 @@ class TokenizerPair:
         n = np.bincount(b_key // size)
         entry = np.repeat(np.arange(len(group)), n[group])
         other = _runs((np.cumsum(n) - n)[group], n[group])
-        self.links.append(np.stack([first + word[group[entry]], a[entry] * size + b_key[other] % size, a_times[entry] * b_times[other]], 1))
-        self.size += int(word_ends[-1]) + 16 * len(words)
-
-
-def _refined(cuts: np.ndarray, known: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Where tokens end: at a known cut, else as many decoded bytes after the last known one."""
-    total = np.cumsum(lengths)
-    last = np.maximum.accumulate(np.where(known, np.arange(len(cuts)), -1))
-    return np.where(last >= 0, cuts[last] + total - total[last], total)
+        links = np.stack([a[entry] * size + b_key[other] % size, a_times[entry] * b_times[other]], 1)
+        sums = [np.bincount(word, c, len(words)) for c in (a_count, b_count, np.ones(len(ends)), a_count * b_count)]
+        different = np.bincount(word[group[entry]], minlength=len(words))
+        memory = WORD_BYTES + 2 * lengths + np.array([len(t) for t in texts]) + 16 * different
+        self.learned.append((np.stack([*sums, different, memory], 1).astype(np.int64), links))
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -218,7 +235,7 @@ def alignment_weights(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
                     first, chars = k + 1, 0
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, BLOCK)
-    blocks = work.save(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = work.save(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", maxRecordsPerFile=FILE_BLOCKS)
     counts = blocks.select(F.inline(F.arrays_zip("links", "holders"))).groupBy("links").agg(F.sum("holders").alias("weight"))
     counts = work.save(counts, "weights")
     b_size = len(TokenizerPair(*files).b_bytes)
@@ -232,31 +249,30 @@ def alignment_weights(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
 
 def _block(pair: TokenizerPair, ids: list[int | None], texts: pa.Array) -> pa.RecordBatch:
     """The documents of a block and, per document, the places of its links in the block's list of links."""
-    if pair.size > WORD_MEMORY:
-        pair.forget()
     split = [pair.split(text.as_py()) if text.as_py() else [] for text in texts]
-    new = dict.fromkeys(word for words in split for word in words if word not in pair.places)
-    # White space at a word's end, which only the last word of a text has, would join with the space after it.
-    closed = [word for word in new if not word[-1].isspace()]
-    for words in [closed[k : k + 1000] for k in range(0, len(closed), 1000)] + [[word] for word in new if word[-1].isspace()]:
-        pair.learn(words)
+    pair.know(chain.from_iterable(split))
     places = [[pair.places[word] for word in words] for words in split]
-    places = [[] if -1 in found else found for found in places]
-    digests = [hashlib.sha256(";".join([pair.texts[k] for k in found]).encode()).hexdigest() if found else "" for found in places]
-    doc, word = np.repeat(np.arange(len(ids)), [len(found) for found in places]), np.array([k for found in places for k in found], np.int64)
-    counts, known = pair.tables()
-    totals = np.stack([np.bincount(doc, counts[word, k], len(ids)) for k in range(4)], 1).astype(np.int64)
+    del split
+    doc, word = np.repeat(np.arange(len(ids)), [len(found) for found in places]), np.fromiter(chain.from_iterable(places), np.int64)
+    # A text with a word that is not given back has no groups.
+    lost = np.bincount(doc, pair.counts[word, 2] == 0, len(ids)) > 0
+    digests = ["" if gone or not found else hashlib.sha256(";".join([pair.texts[k] for k in found]).encode()).hexdigest() for found, gone in zip(places, lost)]
+    del places
+    doc, word = doc[~lost[doc]], word[~lost[doc]]
+    totals = np.stack([np.bincount(doc, pair.counts[word, k], len(ids)) for k in range(4)], 1).astype(np.int64)
     # Each document's words with their numbers, then the links of these words.
     n_words = max(len(pair.texts), 1)
     key, repeats = np.unique(doc * n_words + word, return_counts=True)
     doc, word = np.divmod(key, n_words)
-    per_word = np.bincount(known[:, 0], minlength=n_words)
+    pair.met += np.bincount(word, minlength=len(pair.met))
+    per_word = pair.counts[:, 4]
     n = per_word[word]
     at = _runs((np.cumsum(per_word) - per_word)[word], n)
-    links, link = np.unique(known[at, 1], return_inverse=True)
+    links, link = np.unique(pair.links[at, 0], return_inverse=True)
     key, entry = np.unique(np.repeat(doc, n) * max(len(links), 1) + link, return_inverse=True)
-    total = np.bincount(entry, np.repeat(repeats, n) * known[at, 2], len(key)).astype(np.int64)
+    total = np.bincount(entry, np.repeat(repeats, n) * pair.links[at, 1], len(key)).astype(np.int64)
     doc, link = np.divmod(key, max(len(links), 1))
+    pair.tidy()
     fields = [pa.array(ids, pa.int64()), *(pa.array(totals[:, k]) for k in range(4)), pa.array(digests, pa.string()), pa.array(np.bincount(doc, minlength=len(ids)))]
     documents = pa.StructArray.from_arrays(fields, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "entries"])
     columns = [documents, pa.array(links), pa.array(np.bincount(link, minlength=len(links))), pa.array(link.astype(np.int32)), pa.array(total.astype(np.int32))]

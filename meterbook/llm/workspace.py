@@ -27,10 +27,10 @@ class Workspace:
         self._made[name] = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
         return self._made[name]
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and return it read back."""
+    def save(self, df: DataFrame, name: str, **options: int | str) -> DataFrame:
+        """Write ``df`` as Parquet with the writer's ``options`` and return it read back."""
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

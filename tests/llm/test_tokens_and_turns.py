@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from meterbook.llm import token_alignment
 from meterbook.llm.chat_format import ChatGrammar, conversation_digests, format_conversations, read_formatted
 from meterbook.llm.token_alignment import TokenizerPair, aligned_tokens, alignment_weights, read_tokenizers
 from meterbook.llm.turn_repair import Edits, faults, repair_conversations, repair_report, repair_turns
@@ -76,6 +79,39 @@ def test_alignment_matches_a_walk_over_the_bytes(spark, files):
     assert alignment_weights(docs.limit(0), files).count() == 0
 
 
+def test_known_words_keep_to_their_memory(files, monkeypatch):
+    # Made-up words, most of them in one text only.
+    monkeypatch.setattr(token_alignment, "WORD_MEMORY", 2_000_000)
+    chance, pair = random.Random(5), TokenizerPair(*files)
+    word = lambda: "".join(chance.choices("aeinrst", k=9))
+    texts = [" ".join(["often", *(word() for _ in range(300)), "often"]) for _ in range(100)]
+    tracemalloc.start()
+    try:
+        for k in range(0, 100, 5):
+            block = token_alignment._block(pair, list(range(5)), pa.array(texts[k : k + 5]))
+            for text, found in zip(texts[k : k + 5], block.column("documents")[0].as_py()):
+                groups = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in plain_groups(pair, text))
+                assert found["groups_sha256"] == hashlib.sha256(groups.encode()).hexdigest()
+        del block, found, groups
+        assert tracemalloc.get_traced_memory()[0] < 3_000_000
+    finally:
+        tracemalloc.stop()
+    assert "often" in pair.places and len(pair.places) < 10_000
+
+
+def test_blocks_are_spread_over_files(spark, files):
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 2)
+    try:
+        docs = spark.range(100).selectExpr("id AS doc_id", "concat('text ', id) AS text").coalesce(1)
+        weights = alignment_weights(docs, files)
+        saved = [spark.read.parquet(path).count() for path in weights.inputFiles() if "/blocks-" in path]
+        assert weights.count() == 100 and sum(saved) == 50 and max(saved) <= 16
+    finally:
+        spark.conf.set(batch, before)
+
+
 def test_formatted_conversations_are_read_back(spark):
     # Made-up turns that hold marks, escaped marks and parts of marks.
     parts = ["[INST]", "[/INST]", "</s>", "<s>", "<\\s>", "<\\\\/s>", "<", "[", "\\", "/s>", "a", "\n", "[TEXT]", "ROLE]", "[\\ROLE]"]
